@@ -134,22 +134,22 @@ def format_money(amount: str | Column, currency: str | Column) -> Column:
     return F.when(a.isNotNull(), F.concat(sign, symbol, F.lit(NO_BREAK_SPACE), digits))
 
 
-def _nfc_casefold(values: pd.Series) -> pd.Series:
-    def fold(v):
-        if v is None or (isinstance(v, float) and pd.isna(v)):
-            return None
-        return unicodedata.normalize("NFC", v).strip().lower()
-
-    return values.map(fold)
-
-
 def nfc_fold(c: str | Column) -> Column:
     """Unicode NFC form, surrounding white space removed, lower-cased.
 
     Spark SQL has no Unicode normalization, so this one step runs as an
-    Arrow-batched pandas UDF; everything around it stays in the JVM.
+    Arrow-batched pandas UDF; everything around it stays in the JVM.  The
+    function body is a closure so it ships to executors by value.
     """
-    return F.pandas_udf(_nfc_casefold, StringType())(col_of(c))
+    def fold(values: pd.Series) -> pd.Series:
+        def one(v):
+            if v is None or (isinstance(v, float) and pd.isna(v)):
+                return None
+            return unicodedata.normalize("NFC", v).strip().lower()
+
+        return values.map(one)
+
+    return F.pandas_udf(fold, StringType())(col_of(c))
 
 
 def json_type(type_name: Column) -> Column:

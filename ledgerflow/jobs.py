@@ -16,7 +16,8 @@ from ledgerflow.operators import accounts as account_ops
 from ledgerflow.operators import approx, classify, cleanse, history, quality, reports, search
 from ledgerflow.sources import feed
 from ledgerflow.config import warehouse_for
-from ledgerflow.plans import layers
+from ledgerflow.plans import landing, layers
+from ledgerflow.plans import refresh as refresh_plan
 from ledgerflow.sources.tables import TableStore, read_table
 
 # Parameter values the jobs use when run by name.
@@ -279,3 +280,33 @@ def quarantine_unparsable_rows(spark: SparkSession, tables_dir: str) -> DataFram
     store = warehouse(spark, tables_dir)
     layers.write_quarantine(spark, store, read_table(spark, tables_dir, "raw_transactions"))
     return store.read("quarantine")
+
+
+def land_raw_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the latest run's raw accounts table and return it."""
+    store = warehouse(spark, tables_dir)
+    keys, responses, _ = _feed(spark, tables_dir)
+    landing.land_raw_accounts(spark, store, keys, responses)
+    return store.read("raw_accounts")
+
+
+def land_raw_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the latest run's raw transactions table and return it."""
+    store = warehouse(spark, tables_dir)
+    keys, responses, pages = _feed(spark, tables_dir)
+    landing.land_raw_transactions(spark, store, keys, responses, pages)
+    return store.read("raw_transactions")
+
+
+def refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full reload of the latest run; one report row per layer table."""
+    keys, responses, pages = _feed(spark, tables_dir)
+    return refresh_plan.refresh(spark, warehouse(spark, tables_dir), keys, responses, pages)
+
+
+def upsert_fetched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every run's fetched transactions into the merged table."""
+    keys, responses, pages = _feed(spark, tables_dir)
+    return refresh_plan.upsert_fetched_transactions(
+        spark, warehouse(spark, tables_dir), keys, responses, pages, transactions(spark, tables_dir)
+    )
