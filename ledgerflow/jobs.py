@@ -10,15 +10,21 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import accounts as account_ops
 from ledgerflow.operators import approx, classify, cleanse, history, quality, reports, search
 from ledgerflow.sources import feed
-from ledgerflow.config import warehouse_for
+from ledgerflow.config import fresh_dir, warehouse_for
 from ledgerflow.plans import landing, layers
 from ledgerflow.plans import refresh as refresh_plan
-from ledgerflow.sources.tables import TableStore, read_table
+from ledgerflow.plans import sql as sql_plan
+from ledgerflow.sinks import export
+from ledgerflow.sources.tables import TableStore, read_table, register_views, table_path
+from ledgerflow.streaming import pages as streams
 
 # Parameter values the jobs use when run by name.
 SEARCH_FILTER = search.TransactionFilter("2024-01-05", "2024-01-20", "food", "debit")
@@ -310,3 +316,104 @@ def upsert_fetched_transactions(spark: SparkSession, tables_dir: str) -> DataFra
     return refresh_plan.upsert_fetched_transactions(
         spark, warehouse(spark, tables_dir), keys, responses, pages, transactions(spark, tables_dir)
     )
+
+
+# -- exports -------------------------------------------------------------------
+
+LISTING_JSON_SCHEMA = (
+    "date string, description string, amount double, category string, type string, "
+    "currency_code string, account_id string, status string, operation_type string"
+)
+
+
+def export_transactions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the filtered listing as CSV and return the folder read back."""
+    listing = search.search_transactions(transactions(spark, tables_dir), SEARCH_FILTER)
+    path = fresh_dir(spark, "exports/transactions_csv")
+    export.write_csv(listing, path)
+    return export.read_csv_text(spark, path, listing.columns)
+
+
+def export_transactions_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the filtered listing as JSON Lines and return it read back."""
+    listing = search.search_transactions(transactions(spark, tables_dir), SEARCH_FILTER)
+    path = fresh_dir(spark, "exports/transactions_json")
+    export.write_json_lines(listing, path)
+    return export.read_json_lines(spark, path, LISTING_JSON_SCHEMA)
+
+
+def export_transactions_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the filtered listing as workbooks; one row per workbook written."""
+    listing = search.search_transactions(transactions(spark, tables_dir), SEARCH_FILTER)
+    path = fresh_dir(spark, "exports/transactions_xlsx")
+    export.export(listing, path, "xlsx")
+    books = spark.read.parquet(path)
+    return books.select("workbook", "rows", F.length("content").cast("bigint").alias("bytes"))
+
+
+def export_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the cleansed accounts as CSV and return the folder read back."""
+    acc = accounts(spark, tables_dir)
+    path = fresh_dir(spark, "exports/accounts_csv")
+    export.write_csv(acc, path)
+    return export.read_csv_text(spark, path, acc.columns)
+
+
+def dump_table_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dump the raw transactions table to CSV and return it read back."""
+    table = read_table(spark, tables_dir, "raw_transactions")
+    path = fresh_dir(spark, "exports/dump_csv")
+    export.write_csv(export.nested_to_json(table), path)
+    return export.read_csv_text(spark, path, table.columns)
+
+
+def register_cleansed_views(spark: SparkSession, tables_dir: str) -> None:
+    register_views(spark, transactions(spark, tables_dir), accounts(spark, tables_dir))
+
+
+def adhoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documented net-spend example, run as a user's ad-hoc SQL."""
+    register_cleansed_views(spark, tables_dir)
+    return sql_plan.adhoc_sql(spark, sql_plan.SPENDING_BY_CATEGORY_EXAMPLE)
+
+
+def export_query_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A user's ad-hoc query exported as CSV, read back as text."""
+    register_cleansed_views(spark, tables_dir)
+    result = sql_plan.adhoc_sql(spark, sql_plan.TRANSACTIONS_WITH_ACCOUNT_NAME_EXAMPLE)
+    path = fresh_dir(spark, "exports/query_csv")
+    if not export.write_csv(result, path, skip_empty=True):
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in result.columns))
+    return export.read_csv_text(spark, path, result.columns)
+
+
+# -- streams -------------------------------------------------------------------
+
+def _page_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    schema = read_table(spark, tables_dir, "transaction_pages").schema
+    path = table_path(tables_dir, "transaction_pages")
+    if os.path.isfile(path):
+        # a single-file table: stream its folder, restricted to that file
+        return streams.page_stream(spark, os.path.dirname(path), schema, file_filter=os.path.basename(path))
+    return streams.page_stream(spark, path, schema)
+
+
+def stream_latest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the pages and upsert the newest version of every transaction."""
+    return streams.latest_transactions(
+        spark, warehouse(spark, tables_dir), _page_stream(spark, tables_dir), fresh_dir(spark, "streams/latest")
+    )
+
+
+def stream_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the pages into per-(run, category) record counts and totals."""
+    return streams.category_totals(
+        spark, warehouse(spark, tables_dir), _page_stream(spark, tables_dir), fresh_dir(spark, "streams/totals")
+    )
+
+
+def stream_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the pages and keep when each transaction id was first fetched."""
+    return streams.first_seen(
+        spark, warehouse(spark, tables_dir), _page_stream(spark, tables_dir), fresh_dir(spark, "streams/first")
+    )
