@@ -98,10 +98,21 @@ def write_csv(df: DataFrame, path: str, skip_empty: bool = False) -> bool:
     return True
 
 
+# Marks a quoted empty field while reading, so empty text and NULL (an
+# unquoted empty field) stay apart.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read an exported CSV folder back, every column as text."""
+    """Read an exported CSV folder back, every column as text.
+
+    ``""`` reads back as empty text and an empty field as NULL.
+    """
     schema = StructType([StructField(c, StringType(), True) for c in columns])
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    raw = spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+    return raw.select(*[
+        F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) for c in columns
+    ])
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
@@ -170,7 +181,7 @@ def workbooks(df: DataFrame, sheet_rows: int = SHEET_DATA_ROWS) -> DataFrame:
         ooxml = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
         def cell(v: str) -> str:
-            v = invalid.sub("", v).replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
+            v = invalid.sub("", v).replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;").replace("\r", "&#13;")
             return f'<c t="inlineStr"><is><t xml:space="preserve">{v}</t></is></c>'
 
         def row(values) -> str:
