@@ -41,7 +41,8 @@ def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return search.search_transactions(transactions(spark, tables_dir), SEARCH_FILTER)
+    raw = read_table(spark, tables_dir, "raw_transactions").where(search.raw_date_prefilter(SEARCH_FILTER))
+    return search.search_transactions(cleanse.cleanse_transactions(raw), SEARCH_FILTER)
 
 
 def recent_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,6 +71,26 @@ class TransactionFilter:
         return cond
 
 
+def raw_date_prefilter(filters: TransactionFilter, column: str = "date") -> Column:
+    """A coarse bound on the *raw* date text that Parquet can apply at the scan.
+
+    It keeps every row whose parsed date can satisfy the bounds (a superset),
+    so the exact filter after cleansing still decides.  Raw dates begin with
+    'YYYY-MM-DD' or are 'YYYY-MM'; other forms parse to NULL and fail any
+    bound.  A row can only reach ``date_from`` if its text is at least the
+    bound's 'YYYY-MM', and only stay under ``date_to`` if its text sorts
+    before the following day.
+    """
+    text = F.col(column)
+    cond = F.lit(True)
+    date_from, date_to = _as_date(filters.date_from), _as_date(filters.date_to)
+    if date_from is not None:
+        cond = cond & (text >= F.lit(date_from.isoformat()[:7]))
+    if date_to is not None:
+        cond = cond & (text < F.lit((date_to + dt.timedelta(days=1)).isoformat()))
+    return cond
+
+
 def filter_transactions(transactions: DataFrame, filters: TransactionFilter | None = None) -> DataFrame:
     filters = filters or TransactionFilter()
     filters.normalized_type()

@@ -44,6 +44,32 @@ def adhoc_sql(spark: SparkSession, sql: str, args: dict | None = None) -> DataFr
         raise QueryError(str(err)) from err
 
 
+_CREATE_FUNCTION = re.compile(r"^\s*CREATE\s+(OR\s+REPLACE\s+)?TEMPORARY\s+FUNCTION\s", re.IGNORECASE)
+
+
+def define_sql_function(spark: SparkSession, ddl: str) -> None:
+    """Register a reusable SQL function (a macro) for later ad-hoc queries.
+
+    Only ``CREATE [OR REPLACE] TEMPORARY FUNCTION ... RETURN ...`` is run;
+    any other statement is refused.
+    """
+    text = ddl.strip().rstrip(";")
+    if not _CREATE_FUNCTION.match(text):
+        raise QueryError("only CREATE [OR REPLACE] TEMPORARY FUNCTION statements are accepted")
+    try:
+        spark.sql(text)
+    except PySparkException as err:
+        raise QueryError(str(err)) from err
+
+
+# A reusable band of absolute amounts, as a SQL function users can call.
+AMOUNT_BAND_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION amount_band(a DOUBLE) RETURNS STRING
+RETURN CASE WHEN abs(a) >= 1000 THEN '1000+' WHEN abs(a) >= 200 THEN '200-1000'
+            WHEN abs(a) >= 50 THEN '50-200' WHEN abs(a) >= 10 THEN '10-50'
+            WHEN abs(a) >= 0 THEN '0-10' END
+"""
+
 # Documented example queries, in the dialect users write.
 SPENDING_BY_CATEGORY_EXAMPLE = """
 SELECT category, SUM(amount) AS total

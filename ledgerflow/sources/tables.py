@@ -14,6 +14,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,13 +71,17 @@ class TableStore:
         self.spark = spark
         self.base = base.rstrip("/")
         self.fmt = fmt
+        self._known: dict[str, list] = {}
 
     def _commits(self, name: str) -> list:
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.base}/{name}/_commits")
-            return sorted(log.collect(), key=lambda r: r["version"])
-        except Exception:
-            return []
+        """Committed versions of ``name``, oldest first (cached per instance)."""
+        if name not in self._known:
+            try:
+                log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.base}/{name}/_commits")
+                self._known[name] = sorted(log.collect(), key=lambda r: r["version"])
+            except AnalysisException:
+                return []
+        return self._known[name]
 
     def current_path(self, name: str) -> str | None:
         if self.fmt == "delta":
@@ -110,6 +115,7 @@ class TableStore:
         rows = int(obs.get["rows"])
         record = self.spark.createDataFrame([(version, rows, path)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.base}/{name}/_commits")
+        self._known.pop(name, None)
         return WriteResult(name, True, rows, path)
 
     def write_if_nonempty(self, name: str, df: DataFrame) -> WriteResult:

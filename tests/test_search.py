@@ -126,3 +126,22 @@ def test_recent_transactions_is_a_top_k(spark, small):
     everything = sorted((r.date for r in jobs.transactions(spark, small).select("date").collect()
                          if r.date is not None), reverse=True)
     assert dates == everything[:50]
+
+
+def test_raw_prefilter_keeps_every_qualifying_row(spark, odd):
+    from ledgerflow.operators.cleanse import cleanse_transactions
+    from ledgerflow.operators.search import raw_date_prefilter
+    from ledgerflow.sources.tables import read_table
+
+    raw = read_table(spark, odd, "raw_transactions")
+    for bounds in [("2024-01-05", "2024-01-20"), ("2023-03-01", "2023-03-01"), ("2024-06-01", None),
+                   (None, "2023-02-28")]:
+        f = TransactionFilter(*bounds)
+        exact = search_transactions(cleanse_transactions(raw), f).count()
+        pre = search_transactions(cleanse_transactions(raw.where(raw_date_prefilter(f))), f).count()
+        assert pre == exact
+
+
+def test_flagship_pushes_date_text_bounds(spark, small):
+    plan = jobs.search_transactions(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(date), IsNotNull(category), IsNotNull(type), GreaterThanOrEqual(date,2024-01)" in plan

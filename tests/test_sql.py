@@ -39,3 +39,14 @@ def test_ctes_and_joins(spark, small):
         WITH spend AS (SELECT account_id, sum(amount) AS s FROM {transactions} GROUP BY account_id)
         SELECT a.name, s.s FROM spend s JOIN {accounts} a ON a.id = s.account_id ORDER BY s.s LIMIT 3""")
     assert len(df.collect()) == 3
+
+
+def test_sql_functions(spark, small):
+    from ledgerflow.plans.sql import AMOUNT_BAND_FUNCTION, define_sql_function
+
+    jobs.register_cleansed_views(spark, small)
+    define_sql_function(spark, AMOUNT_BAND_FUNCTION)
+    bands = {r.b for r in adhoc_sql(spark, "SELECT DISTINCT amount_band(amount) AS b FROM transactions").collect()}
+    assert bands <= {"0-10", "10-50", "50-200", "200-1000", "1000+", None}
+    with pytest.raises(QueryError):
+        define_sql_function(spark, "DROP VIEW transactions")
