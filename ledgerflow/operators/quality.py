@@ -152,3 +152,25 @@ STALE_PENDING_TRANSACTIONS_SQL = """
 SELECT id, account_id, date, amount, as_of, CAST(as_of - date AS INTEGER) AS age_days
 FROM s WHERE date < as_of - INTERVAL 7 DAY
 """
+
+# Columns of the raw transactions table, in table order.
+RAW_TRANSACTION_COLUMNS = [
+    "accountId", "amount", "amountInAccountCurrency", "balance", "category", "categoryId",
+    "creditCardMetadata", "currencyCode", "date", "description", "descriptionRaw", "id", "merchant",
+    "operationType", "paymentData", "providerCode", "status", "type", "_ingested_at",
+]
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count(\"{c}\") AS nulls, "
+    f"count(DISTINCT \"{c}\") AS distinct_values FROM raw_transactions"
+    for c in RAW_TRANSACTION_COLUMNS
+)
+
+CATEGORY_TEXT_VARIANTS_SQL = r"""
+, f AS (
+  SELECT category, lower(regexp_replace(nfc_normalize(category), '^\s+|\s+$', '', 'g')) AS folded
+  FROM transactions WHERE category IS NOT NULL
+)
+SELECT folded, list_sort(list_distinct(list(category))) AS variants, count(*) AS rows
+FROM f GROUP BY folded HAVING count(DISTINCT category) >= 2
+"""

@@ -305,3 +305,98 @@ SELECT endpoint, status, error_code, count(*) AS requests, count(DISTINCT key) A
        min(requested_at) AS first_seen
 FROM c GROUP BY 1, 2, 3
 """
+
+# Records of status-200 object pages with their position (DuckDB).
+_RECORDS_SQL = """
+ok AS (
+  SELECT * FROM transaction_pages
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+), recs AS (
+  SELECT p.run_started_at, p.account_id, p.page, p.request_id, p.requested_at, t.i AS position,
+         json_extract(p.body, '$.results[' || t.i || ']') AS rec
+  FROM ok p, range(CAST(coalesce(json_array_length(p.body, '$.results'), 0) AS BIGINT)) AS t(i)
+)"""
+
+RECORD_FIELD_PROFILE_SQL = f"""
+WITH {_RECORDS_SQL.strip()},
+fields AS (
+  SELECT run_started_at, rec, unnest(json_keys(rec)) AS field FROM recs WHERE json_type(rec) = 'OBJECT'
+), typed AS (
+  SELECT run_started_at, field,
+         json_type(rec, '$."' || replace(field, '"', '\\\\"') || '"') AS t
+  FROM fields
+)
+SELECT run_started_at, field, count(*) AS records, count(*) FILTER (WHERE t = 'NULL') AS nulls,
+       list_sort(list_distinct(list(CASE t WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+                                           WHEN 'NULL' THEN 'null' WHEN 'VARCHAR' THEN 'string'
+                                           WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END))) AS json_types
+FROM typed GROUP BY 1, 2
+"""
+
+# The page walk per (run, account) (DuckDB).
+_WALK_SQL = """
+p AS (
+  SELECT run_started_at, account_id, page, request_id, status, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END AS is_obj
+  FROM transaction_pages
+  QUALIFY row_number() OVER (PARTITION BY run_started_at, account_id, page ORDER BY request_id DESC) = 1
+), m AS (
+  SELECT *,
+         CASE WHEN is_obj THEN coalesce(json_array_length(body, '$.results'), 0) ELSE 0 END AS n,
+         CASE WHEN is_obj AND json_type(body, '$.total') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'INTEGER')
+              THEN CAST(json_extract(body, '$.total') AS DOUBLE) END AS total
+  FROM p
+), w AS (
+  SELECT *,
+         sum(n) OVER (PARTITION BY run_started_at, account_id ORDER BY page ROWS UNBOUNDED PRECEDING) AS cum,
+         row_number() OVER (PARTITION BY run_started_at, account_id ORDER BY page) AS rn,
+         status = 200 AND is_obj AS good
+  FROM m
+), t AS (
+  SELECT *,
+         (NOT good) OR (n = 0 AND total IS NOT NULL AND cum < total) AS bad,
+         good AND (total IS NULL OR cum >= total) AS stop
+  FROM w
+), v AS (
+  SELECT run_started_at, account_id,
+         min(page) FILTER (WHERE bad OR stop) AS tpage,
+         min(rn) FILTER (WHERE page <> rn) AS gap
+  FROM t GROUP BY 1, 2
+), verdict AS (
+  SELECT v.run_started_at, v.account_id, v.tpage, t.bad, t.request_id, t.status,
+         v.tpage IS NULL OR (v.gap IS NOT NULL AND v.gap < v.tpage) AS missing
+  FROM v LEFT JOIN t ON t.run_started_at = v.run_started_at AND t.account_id = v.account_id AND t.page = v.tpage
+)"""
+
+ASSEMBLE_TRANSACTION_PAGES_SQL = f"""
+WITH {_WALK_SQL.strip()},
+kept AS (
+  SELECT t.request_id FROM t JOIN verdict v USING (run_started_at, account_id)
+  WHERE NOT v.missing AND NOT v.bad AND t.page <= v.tpage
+), {_RECORDS_SQL.strip()}
+SELECT run_started_at, account_id, CAST(page AS INTEGER) AS page, CAST(position AS INTEGER) AS position,
+       json_extract_string(rec, '$.id') AS id
+FROM recs WHERE request_id IN (SELECT request_id FROM kept)
+"""
+
+FAILED_KEYS_SQL = f"""
+WITH {_WALK_SQL.strip()},
+keys AS (
+  SELECT DISTINCT run_started_at, regexp_replace(k, '^\\s+|\\s+$', '', 'g') AS item_id
+  FROM key_lists, unnest(string_split(item_ids, ',')) AS s(k)
+  WHERE regexp_replace(k, '^\\s+|\\s+$', '', 'g') <> ''
+), first_response AS (
+  SELECT run_started_at, item_id, request_id, status, body FROM account_responses
+  QUALIFY row_number() OVER (PARTITION BY run_started_at, item_id ORDER BY request_id) = 1
+), items AS (
+  SELECT k.run_started_at, 'item' AS kind, k.item_id AS key, r.request_id, r.status
+  FROM keys k LEFT JOIN first_response r USING (run_started_at, item_id)
+  WHERE r.request_id IS NULL OR r.status <> 200
+     OR NOT (CASE WHEN json_valid(r.body) THEN json_type(r.body) = 'OBJECT' ELSE FALSE END)
+)
+SELECT * FROM items
+UNION ALL
+SELECT run_started_at, 'account', account_id,
+       CASE WHEN missing THEN NULL ELSE request_id END, CASE WHEN missing THEN NULL ELSE status END
+FROM verdict WHERE missing OR bad
+"""

@@ -134,3 +134,49 @@ def category_totals(spark: SparkSession, store: TableStore, pages: DataFrame, ch
     return store.read(table).select(
         "run_started_at", "category", "records", F.col("_total").cast("double").alias("total")
     )
+
+
+# Reference SQL (DuckDB): the final results of the streams, computed in batch.
+_STREAM_RECORDS_SQL = r"""
+WITH ok AS (
+  SELECT * FROM transaction_pages
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+), recs AS (
+  SELECT p.run_started_at, p.account_id, p.request_id, p.requested_at, t.i AS position,
+         json_extract(p.body, '$.results[' || t.i || ']') AS rec
+  FROM ok p, range(CAST(coalesce(json_array_length(p.body, '$.results'), 0) AS BIGINT)) AS t(i)
+), r AS (
+  SELECT run_started_at, account_id, request_id, requested_at, position,
+         json_extract_string(rec, '$.id') AS id,
+         json_extract_string(rec, '$.category') AS category,
+         json_extract_string(rec, '$.type') AS type,
+         json_extract_string(rec, '$.status') AS status,
+         json_extract_string(rec, '$.date') AS date_text,
+         regexp_replace(json_extract_string(rec, '$.amount'), '^\s+|\s+$', '', 'g') AS amount_text
+  FROM recs
+), c AS (
+  SELECT *,
+         CASE WHEN regexp_matches(amount_text, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+              THEN CAST(amount_text AS DOUBLE) END AS amount,
+         CASE WHEN regexp_matches(date_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(substr(date_text, 1, 10) AS DATE)
+              WHEN regexp_matches(date_text, '^[0-9]{4}-[0-9]{2}$') THEN TRY_CAST(date_text || '-01' AS DATE) END AS date
+  FROM r
+)"""
+
+STREAM_CATEGORY_TOTALS_SQL = _STREAM_RECORDS_SQL + """
+SELECT run_started_at, category, count(*) AS records,
+       CAST(sum(CAST(amount AS DECIMAL(18,6))) AS DOUBLE) AS total
+FROM c GROUP BY 1, 2
+"""
+
+STREAM_LATEST_TRANSACTIONS_SQL = _STREAM_RECORDS_SQL + """
+SELECT id, account_id, date, amount, category, type, status, run_started_at, requested_at
+FROM c WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY requested_at DESC, request_id DESC, position DESC) = 1
+"""
+
+STREAM_FIRST_SEEN_SQL = _STREAM_RECORDS_SQL + """
+SELECT id, account_id, requested_at AS first_seen, run_started_at AS first_run, status AS first_status
+FROM c WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY requested_at, request_id, position) = 1
+"""

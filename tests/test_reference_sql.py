@@ -14,6 +14,7 @@ from compare import diff
 from ledgerflow import jobs
 from ledgerflow.operators import accounts, cleanse, history, quality, reports, search
 from ledgerflow.sources import feed
+from ledgerflow.streaming import pages as streams
 
 on = cleanse.over_cleansed
 
@@ -56,6 +57,14 @@ CASES = {
     "source_keys": (jobs.source_keys, feed.SOURCE_KEYS_SQL),
     "fetch_completeness": (jobs.fetch_completeness, feed.FETCH_COMPLETENESS_SQL),
     "response_errors": (jobs.response_errors, feed.RESPONSE_ERRORS_SQL),
+    "record_field_profile": (jobs.record_field_profile, feed.RECORD_FIELD_PROFILE_SQL),
+    "assemble_transaction_pages": (jobs.assemble_transaction_pages, feed.ASSEMBLE_TRANSACTION_PAGES_SQL),
+    "failed_keys": (jobs.failed_keys, feed.FAILED_KEYS_SQL),
+    "column_profile": (jobs.column_profile, quality.COLUMN_PROFILE_SQL),
+    "category_text_variants": (jobs.category_text_variants, on(quality.CATEGORY_TEXT_VARIANTS_SQL)),
+    "stream_category_totals": (jobs.stream_category_totals, streams.STREAM_CATEGORY_TOTALS_SQL),
+    "stream_latest_transactions": (jobs.stream_latest_transactions, streams.STREAM_LATEST_TRANSACTIONS_SQL),
+    "stream_first_seen": (jobs.stream_first_seen, streams.STREAM_FIRST_SEEN_SQL),
 }
 
 
