@@ -142,3 +142,60 @@ def upsert_fetched_transactions(spark: SparkSession, store: TableStore, keys: Da
     result = store.write("merged_transactions", merged)
     log.info("merged_transactions: %s rows", result.rows)
     return store.read("merged_transactions")
+
+
+def _merged_reference_sql() -> str:
+    return f"""
+, {feed.PAGE_WALK_CTE_SQL.strip()},
+kept AS (
+  SELECT t.request_id FROM t JOIN verdict v USING (run_started_at, account_id)
+  WHERE NOT v.missing AND NOT v.bad AND t.page <= v.tpage
+), {feed.PAGE_RECORDS_CTE_SQL.strip()},
+{feed.FEED_KEYS_CTE_SQL.strip()},
+listed AS (
+  SELECT DISTINCT f.run_started_at,
+         json_extract_string(json_extract(f.body, '$.results[' || x.i || ']'), '$.id') AS account_id
+  FROM keys k JOIN first_response f USING (run_started_at, item_id),
+       range(CAST(coalesce(json_array_length(f.body, '$.results'), 0) AS BIGINT)) AS x(i)
+  WHERE f.status = 200 AND (CASE WHEN json_valid(f.body) THEN json_type(f.body) = 'OBJECT' ELSE FALSE END)
+), src AS (
+  SELECT r.run_started_at, r.page, r.position, r.account_id,
+         json_extract_string(r.rec, '$.id') AS id,
+         json_extract_string(r.rec, '$.date') AS date_text,
+         regexp_replace(json_extract_string(r.rec, '$.amount'), '^\\s+|\\s+$', '', 'g') AS amount_text,
+         json_extract_string(r.rec, '$.description') AS description,
+         json_extract_string(r.rec, '$.category') AS category,
+         json_extract_string(r.rec, '$.type') AS type,
+         json_extract_string(r.rec, '$.status') AS status,
+         json_extract_string(r.rec, '$.currencyCode') AS currency_code,
+         json_extract_string(r.rec, '$.operationType') AS operation_type
+  FROM recs r
+  WHERE r.request_id IN (SELECT request_id FROM kept)
+    AND (r.run_started_at, r.account_id) IN (SELECT (run_started_at, account_id) FROM listed)
+), newest AS (
+  SELECT id, account_id,
+         CASE WHEN regexp_matches(date_text, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST(substr(date_text, 1, 10) AS DATE)
+              WHEN regexp_matches(date_text, '^[0-9]{{4}}-[0-9]{{2}}$') THEN TRY_CAST(date_text || '-01' AS DATE)
+         END AS date,
+         CASE WHEN regexp_matches(amount_text, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
+              THEN CAST(amount_text AS DOUBLE) END AS amount,
+         description, category, type, status, currency_code, operation_type, run_started_at AS _ingested_at
+  FROM src WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_started_at DESC, page DESC, position DESC) = 1
+)
+SELECT * FROM newest
+UNION ALL
+SELECT DISTINCT id, account_id, date, amount, description, category, type, status, currency_code, operation_type,
+       _ingested_at
+FROM transactions WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM newest)
+UNION ALL
+SELECT id, account_id, date, amount, description, category, type, status, currency_code, operation_type,
+       _ingested_at
+FROM transactions WHERE id IS NULL
+"""
+
+
+# Reference SQL (DuckDB, after the cleansed common table expressions): the
+# merged table for all runs over the cleansed raw transactions.
+UPSERT_FETCHED_TRANSACTIONS_SQL = _merged_reference_sql()

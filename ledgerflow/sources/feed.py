@@ -307,7 +307,7 @@ FROM c GROUP BY 1, 2, 3
 """
 
 # Records of status-200 object pages with their position (DuckDB).
-_RECORDS_SQL = """
+PAGE_RECORDS_CTE_SQL = """
 ok AS (
   SELECT * FROM transaction_pages
   WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
@@ -318,7 +318,7 @@ ok AS (
 )"""
 
 RECORD_FIELD_PROFILE_SQL = f"""
-WITH {_RECORDS_SQL.strip()},
+WITH {PAGE_RECORDS_CTE_SQL.strip()},
 fields AS (
   SELECT run_started_at, rec, unnest(json_keys(rec)) AS field FROM recs WHERE json_type(rec) = 'OBJECT'
 ), typed AS (
@@ -334,7 +334,7 @@ FROM typed GROUP BY 1, 2
 """
 
 # The page walk per (run, account) (DuckDB).
-_WALK_SQL = """
+PAGE_WALK_CTE_SQL = """
 p AS (
   SELECT run_started_at, account_id, page, request_id, status, body,
          CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE FALSE END AS is_obj
@@ -369,18 +369,18 @@ p AS (
 )"""
 
 ASSEMBLE_TRANSACTION_PAGES_SQL = f"""
-WITH {_WALK_SQL.strip()},
+WITH {PAGE_WALK_CTE_SQL.strip()},
 kept AS (
   SELECT t.request_id FROM t JOIN verdict v USING (run_started_at, account_id)
   WHERE NOT v.missing AND NOT v.bad AND t.page <= v.tpage
-), {_RECORDS_SQL.strip()}
+), {PAGE_RECORDS_CTE_SQL.strip()}
 SELECT run_started_at, account_id, CAST(page AS INTEGER) AS page, CAST(position AS INTEGER) AS position,
        json_extract_string(rec, '$.id') AS id
 FROM recs WHERE request_id IN (SELECT request_id FROM kept)
 """
 
-FAILED_KEYS_SQL = f"""
-WITH {_WALK_SQL.strip()},
+# Each run's item keys and their first accounts response (DuckDB).
+FEED_KEYS_CTE_SQL = """
 keys AS (
   SELECT DISTINCT run_started_at, regexp_replace(k, '^\\s+|\\s+$', '', 'g') AS item_id
   FROM key_lists, unnest(string_split(item_ids, ',')) AS s(k)
@@ -388,7 +388,11 @@ keys AS (
 ), first_response AS (
   SELECT run_started_at, item_id, request_id, status, body FROM account_responses
   QUALIFY row_number() OVER (PARTITION BY run_started_at, item_id ORDER BY request_id) = 1
-), items AS (
+)"""
+
+FAILED_KEYS_SQL = f"""
+WITH {PAGE_WALK_CTE_SQL.strip()},
+{FEED_KEYS_CTE_SQL.strip()}, items AS (
   SELECT k.run_started_at, 'item' AS kind, k.item_id AS key, r.request_id, r.status
   FROM keys k LEFT JOIN first_response r USING (run_started_at, item_id)
   WHERE r.request_id IS NULL OR r.status <> 200

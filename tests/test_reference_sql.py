@@ -13,6 +13,7 @@ from compare import diff
 
 from ledgerflow import jobs
 from ledgerflow.operators import accounts, cleanse, history, quality, reports, search
+from ledgerflow.plans import refresh
 from ledgerflow.sources import feed
 from ledgerflow.streaming import pages as streams
 
@@ -65,6 +66,7 @@ CASES = {
     "stream_category_totals": (jobs.stream_category_totals, streams.STREAM_CATEGORY_TOTALS_SQL),
     "stream_latest_transactions": (jobs.stream_latest_transactions, streams.STREAM_LATEST_TRANSACTIONS_SQL),
     "stream_first_seen": (jobs.stream_first_seen, streams.STREAM_FIRST_SEEN_SQL),
+    "upsert_fetched_transactions": (jobs.upsert_fetched_transactions, on(refresh.UPSERT_FETCHED_TRANSACTIONS_SQL)),
 }
 
 
