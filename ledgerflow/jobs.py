@@ -23,7 +23,7 @@ from ledgerflow.plans import landing, layers
 from ledgerflow.plans import refresh as refresh_plan
 from ledgerflow.plans import sql as sql_plan
 from ledgerflow.sinks import export
-from ledgerflow.sources.tables import TableStore, read_table, register_views, table_path
+from ledgerflow.sources.tables import TableStore, literal_rows, read_table, register_views, table_path
 from ledgerflow.streaming import pages as streams
 
 # Parameter values the jobs use when run by name.
@@ -384,7 +384,7 @@ def export_query_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = sql_plan.adhoc_sql(spark, sql_plan.TRANSACTIONS_WITH_ACCOUNT_NAME_EXAMPLE)
     path = fresh_dir(spark, "exports/query_csv")
     if not export.write_csv(result, path, skip_empty=True):
-        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in result.columns))
+        return literal_rows(spark, [], ", ".join(f"`{c}` string" for c in result.columns))
     return export.read_csv_text(spark, path, result.columns)
 
 

@@ -14,6 +14,7 @@ the typed read see the same bytes.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,69 +72,115 @@ def read_landed(spark: SparkSession, path: str, text_fields: set[str]) -> DataFr
     return spark.read.schema(_as_text_fields(inferred, text_fields)).json(path)
 
 
-def raw_accounts_frame(spark: SparkSession, keys: DataFrame, responses: DataFrame, run: str) -> DataFrame | None:
-    """The raw accounts rows of ``run`` (None when the run landed nothing)."""
-    landed = feed.land_accounts(feed.source_keys(keys), responses).where(F.col("run_started_at") == run)
-    path = land_records(spark, landed, "item_id", "accounts")
+@dataclass
+class RunFeed:
+    """One run's feed with its small per-run decisions computed once.
+
+    The run's rows are selected first (the run filter reaches the scans), and
+    the chosen accounts response per item, the page metadata and the page
+    walk verdicts -- one row per item, page or account -- are persisted so
+    landing, failure reports and counts reuse them instead of parsing the
+    response bodies again.
+    """
+
+    run: str
+    chosen: DataFrame
+    pages: DataFrame | None
+    meta: DataFrame | None
+    verdicts: DataFrame | None
+
+    @classmethod
+    def of(cls, keys: DataFrame, responses: DataFrame, pages: DataFrame | None, run: str) -> "RunFeed":
+        of_run = F.col("run_started_at") == F.lit(run)
+        run_keys = feed.source_keys(keys.where(of_run))
+        chosen = feed.chosen_account_responses(run_keys, responses.where(of_run)).persist()
+        if pages is None:
+            return cls(run, chosen, None, None, None)
+        run_pages = pages.where(of_run)
+        meta = feed.page_metadata(run_pages).persist()
+        verdicts = feed.walk_pages(run_pages, meta).persist()
+        return cls(run, chosen, run_pages, meta, verdicts)
+
+    def landed_accounts(self) -> DataFrame:
+        return feed.land_chosen_accounts(self.chosen)
+
+    def records(self) -> DataFrame:
+        """Records of fully fetched accounts that the run's accounts listed."""
+        listed = self.landed_accounts().where(F.col("account_id").isNotNull()).select("account_id").distinct()
+        return feed.assembled_records(self.pages, self.meta, self.verdicts).join(listed, "account_id", "left_semi")
+
+    def failed(self) -> DataFrame:
+        return feed.failed_from(self.chosen, self.verdicts)
+
+    def release(self) -> None:
+        for df in (self.chosen, self.meta, self.verdicts):
+            if df is not None:
+                df.unpersist()
+
+
+def raw_accounts_frame(spark: SparkSession, run_feed: RunFeed) -> DataFrame | None:
+    """The raw accounts rows of the run (None when the run landed nothing)."""
+    path = land_records(spark, run_feed.landed_accounts(), "item_id", "accounts")
     df = read_landed(spark, path, {"balance"})
     if df is None:
         return None
     names = df.schema["r"].dataType.fieldNames()
     ordered = [c for c in RAW_ACCOUNT_COLUMNS if c in names] + [c for c in names if c not in RAW_ACCOUNT_COLUMNS]
-    return df.select(*[F.col("r").getField(c).alias(c) for c in ordered], F.lit(run).alias(INGESTED_AT))
+    return df.select(*[F.col("r").getField(c).alias(c) for c in ordered], F.lit(run_feed.run).alias(INGESTED_AT))
 
 
-def raw_transactions_frame(spark: SparkSession, keys: DataFrame, responses: DataFrame, pages: DataFrame,
-                           run: str) -> DataFrame | None:
-    """The raw transaction rows of ``run`` (None when the run landed nothing).
+def raw_transactions_frame(spark: SparkSession, run_feed: RunFeed) -> DataFrame | None:
+    """The raw transaction rows of the run (None when the run landed nothing).
 
     Records of fully fetched accounts listed by the run's landed accounts; an
     account listed twice is fetched once.  ``accountId`` is the account that
     was asked for, whatever the record says.
     """
-    accounts = (
-        feed.land_accounts(feed.source_keys(keys), responses)
-        .where((F.col("run_started_at") == run) & F.col("account_id").isNotNull())
-        .select("account_id")
-        .distinct()
-    )
-    records = (
-        feed.assembled_records(pages.where(F.col("run_started_at") == run))
-        .join(accounts, "account_id", "left_semi")
-    )
-    path = land_records(spark, records, "account_id", "transactions")
+    path = land_records(spark, run_feed.records(), "account_id", "transactions")
     df = read_landed(spark, path, {"amount"})
     if df is None:
         return None
     names = sorted(set(df.schema["r"].dataType.fieldNames()) | {"accountId"})
     cols = [F.col("a").alias(c) if c == "accountId" else F.col("r").getField(c).alias(c) for c in names]
-    return df.select(*cols, F.lit(run).alias(INGESTED_AT))
+    return df.select(*cols, F.lit(run_feed.run).alias(INGESTED_AT))
 
 
 def land_raw_accounts(spark: SparkSession, store: TableStore, keys: DataFrame, responses: DataFrame,
-                      run: str | None = None) -> WriteResult:
+                      run: str | None = None, run_feed: RunFeed | None = None) -> WriteResult:
     """Overwrite the raw accounts table with ``run`` (default latest).
 
     A run that landed no account keeps the previous table.
     """
-    run = run or latest_run(keys)
-    df = raw_accounts_frame(spark, keys, responses, run) if run else None
-    if df is None:
-        return WriteResult("raw_accounts", False, store.row_count("raw_accounts"), store.current_path("raw_accounts"))
-    result = store.write_if_nonempty("raw_accounts", df)
+    run = run or (run_feed.run if run_feed else latest_run(keys))
+    own = run_feed is None and run is not None
+    run_feed = RunFeed.of(keys, responses, None, run) if own else run_feed
+    try:
+        df = raw_accounts_frame(spark, run_feed) if run else None
+        if df is None:
+            return WriteResult("raw_accounts", False, store.row_count("raw_accounts"),
+                               store.current_path("raw_accounts"))
+        result = store.write_if_nonempty("raw_accounts", df)
+    finally:
+        if own:
+            run_feed.release()
     log.info("raw_accounts for run %s: written=%s rows=%s", run, result.written, result.rows)
     return result
 
 
 def land_raw_transactions(spark: SparkSession, store: TableStore, keys: DataFrame, responses: DataFrame,
-                          pages: DataFrame, run: str | None = None) -> WriteResult:
+                          pages: DataFrame, run: str | None = None, run_feed: RunFeed | None = None) -> WriteResult:
     """Overwrite the raw transactions table with ``run`` (default latest)."""
-    run = run or latest_run(keys)
-    df = raw_transactions_frame(spark, keys, responses, pages, run) if run else None
-    if df is None:
-        return WriteResult(
-            "raw_transactions", False, store.row_count("raw_transactions"), store.current_path("raw_transactions")
-        )
-    result = store.write_if_nonempty("raw_transactions", df)
+    run = run or (run_feed.run if run_feed else latest_run(keys))
+    own = run_feed is None and run is not None
+    run_feed = RunFeed.of(keys, responses, pages, run) if own else run_feed
+    try:
+        df = raw_transactions_frame(spark, run_feed) if run else None
+        if df is None:
+            return WriteResult("raw_transactions", False, store.row_count("raw_transactions"),
+                               store.current_path("raw_transactions"))
+        result = store.write_if_nonempty("raw_transactions", df)
+    finally:
+        if own:
+            run_feed.release()
     log.info("raw_transactions for run %s: written=%s rows=%s", run, result.written, result.rows)
     return result

@@ -22,18 +22,17 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.columns import parse_amount, parse_date
 from ledgerflow.operators.cleanse import cleanse_accounts, cleanse_transactions
-from ledgerflow.plans.landing import land_raw_accounts, land_raw_transactions, latest_run
+from ledgerflow.plans.landing import RunFeed, land_raw_accounts, land_raw_transactions, latest_run
 from ledgerflow.sources import feed
-from ledgerflow.sources.tables import TableStore, register_views
+from ledgerflow.sources.tables import TableStore, literal_rows, register_views
 
 log = logging.getLogger(__name__)
 
 REPORT_SCHEMA = "table_name string, written boolean, rows bigint, failed_items bigint, failed_accounts bigint"
 
 
-def failed_counts(keys: DataFrame, responses: DataFrame, pages: DataFrame, run: str) -> tuple[int, int]:
-    failed = feed.failed_keys(feed.source_keys(keys), responses, pages).where(F.col("run_started_at") == run)
-    row = failed.agg(
+def failed_counts(run_feed: RunFeed) -> tuple[int, int]:
+    row = run_feed.failed().agg(
         F.count(F.when(F.col("kind") == "item", 1)).alias("items"),
         F.count(F.when(F.col("kind") == "account", 1)).alias("accounts"),
     ).first()
@@ -44,8 +43,23 @@ def refresh(spark: SparkSession, store: TableStore, keys: DataFrame, responses:
             run: str | None = None, processed_at=None) -> DataFrame:
     """Reload ``run`` (default latest) into raw and cleansed tables; report."""
     run = run or latest_run(keys)
-    raw_acc = land_raw_accounts(spark, store, keys, responses, run)
-    raw_tx = land_raw_transactions(spark, store, keys, responses, pages, run)
+    if run is None:
+        return literal_rows(spark, [(t, False, store.row_count(t), 0, 0) for t in LAYER_TABLES], REPORT_SCHEMA)
+    run_feed = RunFeed.of(keys, responses, pages, run)
+    try:
+        return _refresh(spark, store, keys, responses, pages, run_feed, processed_at)
+    finally:
+        run_feed.release()
+
+
+LAYER_TABLES = ("raw_accounts", "raw_transactions", "cleansed_accounts", "cleansed_transactions")
+
+
+def _refresh(spark: SparkSession, store: TableStore, keys: DataFrame, responses: DataFrame, pages: DataFrame,
+             run_feed: RunFeed, processed_at) -> DataFrame:
+    run = run_feed.run
+    raw_acc = land_raw_accounts(spark, store, keys, responses, run, run_feed)
+    raw_tx = land_raw_transactions(spark, store, keys, responses, pages, run, run_feed)
 
     def cleanse(name: str, raw_written: bool, raw_name: str, fn):
         if not raw_written:
@@ -57,7 +71,7 @@ def refresh(spark: SparkSession, store: TableStore, keys: DataFrame, responses:
     clean_tx = cleanse("cleansed_transactions", raw_tx.written, "raw_transactions", cleanse_transactions)
     if store.exists("cleansed_transactions") and store.exists("cleansed_accounts"):
         register_views(spark, store.read("cleansed_transactions"), store.read("cleansed_accounts"))
-    items, accounts = failed_counts(keys, responses, pages, run) if run else (0, 0)
+    items, accounts = failed_counts(run_feed)
     rows = [
         ("raw_accounts", raw_acc.written, raw_acc.rows),
         ("raw_transactions", raw_tx.written, raw_tx.rows),
@@ -65,7 +79,7 @@ def refresh(spark: SparkSession, store: TableStore, keys: DataFrame, responses:
         clean_tx,
     ]
     log.info("refresh of run %s: %s; failed items %s, failed accounts %s", run, rows, items, accounts)
-    return spark.createDataFrame([(*r, items, accounts) for r in rows], REPORT_SCHEMA)
+    return literal_rows(spark, [(*r, items, accounts) for r in rows], REPORT_SCHEMA)
 
 
 # Fields read from each fetched record for the merged table.

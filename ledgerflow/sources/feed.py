@@ -68,8 +68,12 @@ def land_accounts(keys: DataFrame, responses: DataFrame) -> DataFrame:
     Failed items (bad status, unparsable body, no response) give no rows;
     they are reported by :func:`failed_keys`.
     """
-    chosen = chosen_account_responses(keys, responses).where("ok")
-    parsed = chosen.select(
+    return land_chosen_accounts(chosen_account_responses(keys, responses))
+
+
+def land_chosen_accounts(chosen: DataFrame) -> DataFrame:
+    """:func:`land_accounts` from already chosen responses."""
+    parsed = chosen.where("ok").select(
         RUN, ITEM, "request_id", F.from_json("body", RECORD_PAGE_SCHEMA).getField("results").alias("_results")
     )
     return parsed.select(
@@ -107,14 +111,15 @@ def page_metadata(pages: DataFrame) -> DataFrame:
     )
 
 
-def walk_pages(pages: DataFrame) -> DataFrame:
+def walk_pages(pages: DataFrame, meta: DataFrame | None = None) -> DataFrame:
     """Decide each (run, account) page walk.
 
     Columns: run, account, ``ok``, ``stop_page`` (last page read when ok),
     ``fail_request_id`` and ``fail_status`` (the first failing request in
-    page order; NULL when a needed page is missing).
+    page order; NULL when a needed page is missing).  ``meta`` may pass
+    :func:`page_metadata` already computed for ``pages``.
     """
-    meta = page_metadata(pages)
+    meta = page_metadata(pages) if meta is None else meta
     order = Window.partitionBy(RUN, ACCOUNT).orderBy("page")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     good = (F.col("status") == 200) & F.col("is_object")
@@ -143,11 +148,17 @@ def walk_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def kept_requests(pages: DataFrame) -> DataFrame:
+def kept_requests(pages: DataFrame, meta: DataFrame | None = None, verdicts: DataFrame | None = None) -> DataFrame:
     """Request ids of the pages read by successful walks."""
-    meta = page_metadata(pages).select(RUN, ACCOUNT, "page", "request_id")
-    walks = walk_pages(pages).where("ok").select(RUN, ACCOUNT, "stop_page")
-    return meta.join(walks, [RUN, ACCOUNT]).where(F.col("page") <= F.col("stop_page")).select("request_id")
+    meta = page_metadata(pages) if meta is None else meta
+    verdicts = walk_pages(pages, meta) if verdicts is None else verdicts
+    walks = verdicts.where("ok").select(RUN, ACCOUNT, "stop_page")
+    return (
+        meta.select(RUN, ACCOUNT, "page", "request_id")
+        .join(walks, [RUN, ACCOUNT])
+        .where(F.col("page") <= F.col("stop_page"))
+        .select("request_id")
+    )
 
 
 def assemble_transaction_pages(pages: DataFrame) -> DataFrame:
@@ -162,9 +173,10 @@ def assemble_transaction_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def assembled_records(pages: DataFrame) -> DataFrame:
+def assembled_records(pages: DataFrame, meta: DataFrame | None = None,
+                      verdicts: DataFrame | None = None) -> DataFrame:
     """Like :func:`assemble_transaction_pages`, with each record's JSON text."""
-    kept = kept_requests(pages)
+    kept = kept_requests(pages, meta, verdicts)
     recs = pages.join(kept, "request_id", "left_semi").select(
         RUN, ACCOUNT, "page", "request_id", "requested_at",
         F.from_json("body", RECORD_PAGE_SCHEMA).getField("results").alias("_r"),
@@ -203,10 +215,15 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
 
 def failed_keys(keys: DataFrame, responses: DataFrame, pages: DataFrame) -> DataFrame:
     """Failed items and accounts of each run with the first failing request."""
-    items = chosen_account_responses(keys, responses).where(~F.col("ok")).select(
+    return failed_from(chosen_account_responses(keys, responses), walk_pages(pages))
+
+
+def failed_from(chosen: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """:func:`failed_keys` from chosen responses and page-walk verdicts."""
+    items = chosen.where(~F.col("ok")).select(
         RUN, F.lit("item").alias("kind"), F.col(ITEM).alias("key"), "request_id", "status"
     )
-    accounts = walk_pages(pages).where(~F.col("ok")).select(
+    accounts = verdicts.where(~F.col("ok")).select(
         RUN, F.lit("account").alias("kind"), F.col(ACCOUNT).alias("key"),
         F.col("fail_request_id").alias("request_id"), F.col("fail_status").alias("status"),
     )

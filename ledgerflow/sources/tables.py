@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 FEED_TABLES = ("key_lists", "account_responses", "transaction_pages")
 RAW_TABLES = ("raw_accounts", "raw_transactions")
@@ -36,6 +37,21 @@ def table_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small DataFrame of literal rows, built in the JVM.
+
+    For reports and commit records: unlike ``createDataFrame`` on a Python
+    list, no rows go through a Python worker.
+    """
+    struct = StructType.fromDDL(schema)
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+    values = F.array(*[
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, struct.fields)]) for row in rows
+    ])
+    return spark.range(1).select(F.inline(values))
+
+
 def table_write(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> None:
     """Plain table write with any save mode and optional partition columns."""
@@ -113,7 +129,7 @@ class TableStore:
             path = f"{self.base}/{name}/v={version}"
             observed.write.format(self.fmt).mode("errorifexists").save(path)
         rows = int(obs.get["rows"])
-        record = self.spark.createDataFrame([(version, rows, path)], COMMIT_SCHEMA)
+        record = literal_rows(self.spark, [(version, rows, path)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.base}/{name}/_commits")
         self._known.pop(name, None)
         return WriteResult(name, True, rows, path)
