@@ -360,6 +360,31 @@ def export_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export.read_csv_text(spark, path, acc.columns)
 
 
+ACCOUNT_JSON_SCHEMA = (
+    "bank_data struct<closingBalance: double, transferNumber: string>, balance double, "
+    "credit_data struct<availableCreditLimit: double, balanceCloseDate: string, balanceDueDate: string, "
+    "brand: string, creditLimit: double, level: string, minimumPayment: double>, currency_code string, "
+    "id string, item_id string, marketing_name string, name string, number string, owner string, "
+    "subtype string, tax_number string, type string, _ingested_at string, processed_at string"
+)
+
+
+def export_accounts_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the cleansed accounts as JSON Lines (nested values kept) and read them back."""
+    acc = accounts(spark, tables_dir)
+    path = fresh_dir(spark, "exports/accounts_json")
+    export.write_json_lines(acc, path)
+    return export.read_json_lines(spark, path, ACCOUNT_JSON_SCHEMA)
+
+
+def export_accounts_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the cleansed accounts as text-only workbooks; one row per workbook."""
+    path = fresh_dir(spark, "exports/accounts_xlsx")
+    export.export(accounts(spark, tables_dir), path, "xlsx")
+    books = spark.read.parquet(path)
+    return books.select("workbook", "rows", F.length("content").cast("bigint").alias("bytes"))
+
+
 def dump_table_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dump the raw transactions table to CSV and return it read back."""
     table = read_table(spark, tables_dir, "raw_transactions")

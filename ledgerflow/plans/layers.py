@@ -28,7 +28,13 @@ def write_cleansed_accounts(store: TableStore, raw_accounts: DataFrame, processe
 
 
 def write_cleansed_transactions(store: TableStore, raw_transactions: DataFrame, processed_at=None) -> WriteResult:
-    result = store.write("cleansed_transactions", cleanse_transactions(raw_transactions, processed_at))
+    """Write the cleansed table with each file sorted by date.
+
+    Sorting inside each partition (no shuffle) makes the Parquet row-group
+    statistics on ``date`` tight, so date-range filters skip row groups.
+    """
+    cleansed = cleanse_transactions(raw_transactions, processed_at).sortWithinPartitions("date")
+    result = store.write("cleansed_transactions", cleansed)
     log.info("cleansed_transactions: %s rows", result.rows)
     return result
 

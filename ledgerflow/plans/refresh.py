@@ -52,6 +52,11 @@ def refresh(spark: SparkSession, store: TableStore, keys: DataFrame, responses:
         run_feed.release()
 
 
+def _cleanse_sorted(raw: DataFrame, processed_at) -> DataFrame:
+    # files sorted by date keep Parquet row-group statistics on date tight
+    return cleanse_transactions(raw, processed_at).sortWithinPartitions("date")
+
+
 LAYER_TABLES = ("raw_accounts", "raw_transactions", "cleansed_accounts", "cleansed_transactions")
 
 
@@ -68,7 +73,7 @@ def _refresh(spark: SparkSession, store: TableStore, keys: DataFrame, responses:
         return (name, True, result.rows)
 
     clean_acc = cleanse("cleansed_accounts", raw_acc.written, "raw_accounts", cleanse_accounts)
-    clean_tx = cleanse("cleansed_transactions", raw_tx.written, "raw_transactions", cleanse_transactions)
+    clean_tx = cleanse("cleansed_transactions", raw_tx.written, "raw_transactions", _cleanse_sorted)
     if store.exists("cleansed_transactions") and store.exists("cleansed_accounts"):
         register_views(spark, store.read("cleansed_transactions"), store.read("cleansed_accounts"))
     items, accounts = failed_counts(run_feed)
