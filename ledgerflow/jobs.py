@@ -398,7 +398,7 @@ def register_cleansed_views(spark: SparkSession, tables_dir: str) -> None:
 
 
 def adhoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documented net-spend example, run as a user's ad-hoc SQL."""
+    """The net-spend-per-category example, run as a user's ad-hoc SQL."""
     register_cleansed_views(spark, tables_dir)
     return sql_plan.adhoc_sql(spark, sql_plan.SPENDING_BY_CATEGORY_EXAMPLE)
 

@@ -70,7 +70,7 @@ RETURN CASE WHEN abs(a) >= 1000 THEN '1000+' WHEN abs(a) >= 200 THEN '200-1000'
             WHEN abs(a) >= 0 THEN '0-10' END
 """
 
-# Documented example queries, in the dialect users write.
+# Example queries, in the dialect users write.
 SPENDING_BY_CATEGORY_EXAMPLE = """
 SELECT category, SUM(amount) AS total
 FROM delta_scan('{transactions}')

@@ -14,7 +14,7 @@ def test_placeholders_become_view_names():
     assert bind_placeholders("SELECT '{x}'") == "SELECT '{x}'"
 
 
-def test_documented_example_runs_in_order(spark, small):
+def test_example_query_keeps_its_order(spark, small):
     rows = jobs.adhoc_sql(spark, small).collect()
     totals = [r.total for r in rows if r.total is not None]
     assert totals == sorted(totals)
