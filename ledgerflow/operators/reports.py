@@ -66,32 +66,61 @@ def category_type_rollup(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _value_bin(value: Column) -> Column:
+    """Order-preserving bin of a double: 32 bins per power of two, by sign.
+
+    Bins are contiguous value ranges, ordered like the values they hold;
+    a group spans at most a few thousand of them whatever its size.
+    """
+    magnitude = F.floor(F.log2(F.abs(value)) * 32)
+    return (
+        F.when(value > 0, F.lit(2_000_000) + magnitude)
+        .when(value < 0, F.lit(-2_000_000) - magnitude)
+        .otherwise(F.lit(0))
+        .cast("bigint")
+    )
+
+
 def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Exact median of ``value`` per ``group`` without holding a group in memory.
+    """Exact median of ``value`` per ``group``, safe for a group of any size.
 
-    Values are first counted per (group, value) with map-side combine; a
-    running count over each group's *distinct* values then locates the
-    middle one or two, so the largest group costs a sort of its distinct
-    values (spillable), not a buffer of all its rows.
+    Rows are counted per (group, value) with map-side combine.  A running
+    count over value *bins* (a few thousand per group at most) finds the bin
+    holding each middle rank; only the distinct values of those bins are
+    then ranked exactly.  No task ever orders all the values of a group.
     """
-    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(group)
-    ranked = (
-        counts.withColumn("_cum", F.sum("_c").over(w))
-        .withColumn("_n", F.sum("_c").over(total))
-        .withColumn("_prev", F.col("_cum") - F.col("_c"))
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_bin", _value_bin(F.col(value)))
+    bins = counts.groupBy(group, "_bin").agg(F.sum("_c").alias("_bc"))
+    by_bin = Window.partitionBy(group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked_bins = (
+        bins.withColumn("_cum", F.sum("_bc").over(by_bin))
+        .withColumn("_n", F.sum("_bc").over(Window.partitionBy(group)))
+        .withColumn("_prev", F.col("_cum") - F.col("_bc"))
     )
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
 
-    def covers(rank: Column) -> Column:
+    def holds(rank: Column) -> Column:
         return (F.col("_prev") < rank) & (rank <= F.col("_cum"))
 
-    return ranked.groupBy(group).agg(
-        ((F.max(F.when(covers(lo), F.col(value))) + F.max(F.when(covers(hi), F.col(value)))) / 2).alias("median")
+    targets = ranked_bins.where(holds(lo) | holds(hi)).select(
+        F.col(group).alias("_g"), F.col("_bin").alias("_tbin"), "_prev", lo.alias("_lo"), hi.alias("_hi")
+    )
+    # NULL is a group of its own, so the group key matches null-safely
+    in_bins = counts.join(
+        targets, counts[group].eqNullSafe(targets["_g"]) & (counts["_bin"] == targets["_tbin"])
+    ).drop("_g", "_tbin")
+    within = Window.partitionBy(group, "_bin").orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)
+    ranked = in_bins.withColumn("_cum", F.col("_prev") + F.sum("_c").over(within)).withColumn(
+        "_first", F.col("_cum") - F.col("_c")
     )
 
+    def at(rank: str) -> Column:
+        return F.max(F.when((F.col("_first") < F.col(rank)) & (F.col(rank) <= F.col("_cum")), F.col(value)))
+
+    return ranked.groupBy(group).agg(((at("_lo") + at("_hi")) / 2).alias("median"))
+
 
 def category_spend_stats(transactions: DataFrame) -> DataFrame:
     """Count, mean, median, sample stddev, min and max of amounts per category."""
