@@ -111,7 +111,43 @@ def page_metadata(pages: DataFrame) -> DataFrame:
     )
 
 
-def walk_pages(pages: DataFrame, meta: DataFrame | None = None) -> DataFrame:
+# Pages per block of the two-level running sum in :func:`running_page_counts`.
+PAGE_BLOCK = 1024
+
+
+def running_page_counts(meta: DataFrame, block: int = PAGE_BLOCK) -> DataFrame:
+    """Add ``_cum`` (results so far) and ``_rn`` (pages so far) per (run, account).
+
+    A two-level prefix sum: totals per block of ``block`` consecutive pages
+    give each block's offset (a window over an account's blocks), and a
+    window inside each block adds the rest.  No window ever spans more than
+    ``block`` pages or one account's block totals, however many pages an
+    account has.
+    """
+    blocked = meta.withColumn("_blk", F.floor(F.col("page") / F.lit(block)).cast("bigint"))
+    before = (
+        Window.partitionBy(RUN, ACCOUNT).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = (
+        blocked.groupBy(RUN, ACCOUNT, "_blk")
+        .agg(F.sum("n").alias("_bn"), F.count(F.lit(1)).alias("_bc"))
+        .select(
+            RUN, ACCOUNT, "_blk",
+            F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_n_off"),
+            F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_c_off"),
+        )
+    )
+    within = Window.partitionBy(RUN, ACCOUNT, "_blk").orderBy("page")
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        blocked.join(offsets, [RUN, ACCOUNT, "_blk"])
+        .withColumn("_cum", F.col("_n_off") + F.sum("n").over(so_far))
+        .withColumn("_rn", F.col("_c_off") + F.row_number().over(within))
+        .drop("_blk", "_n_off", "_c_off")
+    )
+
+
+def walk_pages(pages: DataFrame, meta: DataFrame | None = None, block: int = PAGE_BLOCK) -> DataFrame:
     """Decide each (run, account) page walk.
 
     Columns: run, account, ``ok``, ``stop_page`` (last page read when ok),
@@ -120,11 +156,8 @@ def walk_pages(pages: DataFrame, meta: DataFrame | None = None) -> DataFrame:
     :func:`page_metadata` already computed for ``pages``.
     """
     meta = page_metadata(pages) if meta is None else meta
-    order = Window.partitionBy(RUN, ACCOUNT).orderBy("page")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = running_page_counts(meta, block)
     good = (F.col("status") == 200) & F.col("is_object")
-    cum = F.sum("n").over(running)
-    flagged = meta.withColumn("_cum", cum).withColumn("_rn", F.row_number().over(order))
     total = F.col("total")
     stop = good & (total.isNull() | (F.col("_cum") >= total))
     short = good & (F.col("n") == 0) & total.isNotNull() & (F.col("_cum") < total)

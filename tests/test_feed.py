@@ -128,3 +128,27 @@ def test_record_field_profile_types(spark):
     got = {r.field: (r.records, r.nulls, r.json_types) for r in feed.record_field_profile(df).collect()}
     assert got == {"id": (2, 0, ["string"]), "amount": (2, 0, ["number", "string"]),
                    "m": (2, 1, ["null", "object"])}
+
+
+def test_running_counts_across_blocks(spark):
+    rows = []
+    for acc, pages in (("a", [1, 2, 3, 4, 5, 6, 7]), ("b", [1, 2, 4, 5]), ("c", [2])):
+        for p in pages:
+            rows.append((p * 10 + ord(acc), acc, p, 200, body(99, [f"{acc}{p}-{i}" for i in range(p % 3)])))
+    meta = feed.page_metadata(pages_df(spark, rows))
+    small = {(r.account_id, r.page): (r._cum, r._rn) for r in feed.running_page_counts(meta, block=2).collect()}
+    whole = {(r.account_id, r.page): (r._cum, r._rn) for r in feed.running_page_counts(meta, block=1000).collect()}
+    assert small == whole
+    assert small[("a", 7)] == (sum(p % 3 for p in range(1, 8)), 7)
+    assert small[("b", 4)] == (1 + 2 + 1, 3)
+
+
+def test_walk_is_the_same_for_any_block_size(spark):
+    ids = [f"x{i}" for i in range(1001)]
+    rows = [(1, "a", 1, 200, body(1001, ids[:500])), (2, "a", 2, 200, body(1001, ids[500:1000])),
+            (3, "a", 3, 200, body(1001, ids[1000:])), (4, "b", 1, 200, body(3, ["b1"])),
+            (5, "b", 3, 200, body(3, ["b2", "b3"]))]
+    df = pages_df(spark, rows)
+    for block in (1, 2, 1024):
+        got = {r.account_id: (r.ok, r.stop_page) for r in feed.walk_pages(df, block=block).collect()}
+        assert got == {"a": (True, 3), "b": (False, None)}
