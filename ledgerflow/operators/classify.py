@@ -22,7 +22,9 @@ from ledgerflow.functions.columns import nfc_fold
 
 log = logging.getLogger(__name__)
 
-NUM_FEATURES = 1 << 18
+# Hashed token space: large enough for statement vocabularies, small enough
+# that the per-class weight matrix shipped to executors stays a few MB per class.
+NUM_FEATURES = 1 << 16
 
 
 @dataclass
