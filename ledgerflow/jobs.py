@@ -54,7 +54,7 @@ def page_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def paginate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return search.paginate_transactions(transactions(spark, tables_dir), page=1, size=50)
+    return search.paginate_transactions(transactions(spark, tables_dir), page=0, size=50)
 
 
 def statement_view(spark: SparkSession, tables_dir: str) -> DataFrame:

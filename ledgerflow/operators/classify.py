@@ -23,7 +23,7 @@ from ledgerflow.functions.columns import nfc_fold
 log = logging.getLogger(__name__)
 
 # Hashed token space: large enough for statement vocabularies, small enough
-# that the per-class weight matrix shipped to executors stays a few MB per class.
+# that the weight matrix shipped to executors is half a megabyte per class.
 NUM_FEATURES = 1 << 16
 
 
