@@ -187,3 +187,30 @@ ORDER BY date DESC NULLS LAST
 PAGE_SUMMARY_SQL = """
 SELECT count(*) AS total_rows, CAST(ceil(count(*) / 50.0) AS BIGINT) AS pages FROM transactions
 """
+
+PAGINATE_FIRST_PAGE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY date DESC NULLS LAST, id ASC NULLS LAST, description ASC NULLS LAST,
+                                     amount ASC NULLS LAST, account_id ASC NULLS LAST) AS BIGINT) AS row_number,
+       id, date, description, amount, category, type, currency_code, account_id, status, operation_type
+FROM transactions
+ORDER BY row_number
+LIMIT 50
+"""
+
+STATEMENT_VIEW_SQL = """
+, s AS (
+  SELECT *, CASE WHEN currency_code IS NULL OR currency_code = '' THEN 'BRL' ELSE currency_code END AS currency
+  FROM transactions
+)
+SELECT date, description,
+       CASE WHEN amount IS NOT NULL THEN
+         (CASE WHEN amount < 0 THEN '-' ELSE '' END)
+         || (CASE currency WHEN 'BRL' THEN 'R$' WHEN 'USD' THEN 'US$' WHEN 'EUR' THEN '€' ELSE currency END)
+         || chr(160)
+         || translate(format('{:,.2f}', CAST(round(CAST(abs(amount) AS DECIMAL(38,10)), 2) AS DOUBLE)), ',.', '.,')
+       END AS amount_text,
+       currency,
+       CASE WHEN amount < 0 THEN 'outflow' WHEN amount >= 0 THEN 'inflow' END AS direction,
+       category, type, status
+FROM s
+"""

@@ -23,6 +23,8 @@ CASES = {
     "quarantine_unparsable_rows": (jobs.quarantine_unparsable_rows, cleanse.QUARANTINE_SQL),
     "search_transactions": (jobs.search_transactions, on(search.SEARCH_SQL)),
     "page_summary": (jobs.page_summary, on(search.PAGE_SUMMARY_SQL)),
+    "paginate_transactions": (jobs.paginate_transactions, on(search.PAGINATE_FIRST_PAGE_SQL)),
+    "statement_view": (jobs.statement_view, on(search.STATEMENT_VIEW_SQL)),
     "category_counts": (jobs.category_counts, on(reports.CATEGORY_COUNTS_SQL)),
     "spending_by_category": (jobs.spending_by_category, on(reports.SPENDING_BY_CATEGORY_SQL)),
     "distinct_categories": (jobs.distinct_categories, on(reports.DISTINCT_CATEGORIES_SQL)),
