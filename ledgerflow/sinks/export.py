@@ -279,3 +279,24 @@ def save_workbooks(books: DataFrame, folder: str) -> None:
             os.replace(tmp, final)
 
     books.foreachPartition(write)
+
+
+# Reference SQL (DuckDB, after the cleansed common table expressions): the
+# filtered listing as the exported files read back.
+_LISTING_FILTER_SQL = """
+FROM transactions
+WHERE date >= DATE '2024-01-05' AND date <= DATE '2024-01-20'
+  AND lower(category) LIKE '%food%' AND type = 'DEBIT'
+"""
+
+EXPORT_TRANSACTIONS_CSV_SQL = r"""
+SELECT strftime(date, '%Y-%m-%d') AS date, description,
+       regexp_replace(regexp_replace(CAST(CAST(amount AS DECIMAL(38,10)) AS VARCHAR), '0+$', ''), '\.$', '')
+         AS amount,
+       category, type, currency_code, account_id, status, operation_type
+""" + _LISTING_FILTER_SQL
+
+EXPORT_TRANSACTIONS_JSON_SQL = r"""
+SELECT strftime(date, '%Y-%m-%d') AS date, description, amount, category, type, currency_code, account_id,
+       status, operation_type
+""" + _LISTING_FILTER_SQL

@@ -147,6 +147,21 @@ class TableStore:
         return commits[-1]["rows"] if commits else None
 
 
+def union_batches(batches: list[DataFrame]) -> DataFrame:
+    """Bag union of batches by column name; a column a batch lacks is NULL."""
+    if not batches:
+        raise ValueError("union_batches needs at least one batch")
+    out = batches[0]
+    for batch in batches[1:]:
+        out = out.unionByName(batch, allowMissingColumns=True)
+    return out
+
+
+def preview_table(df: DataFrame, n: int = 5) -> tuple[StructType, DataFrame]:
+    """A table's schema and its first ``n`` rows, for a quick look."""
+    return df.schema, df.limit(n)
+
+
 def register_views(spark: SparkSession, transactions: DataFrame, accounts: DataFrame) -> None:
     """(Re)point the ``transactions`` and ``accounts`` views used by ad-hoc SQL."""
     transactions.createOrReplaceTempView("transactions")

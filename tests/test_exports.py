@@ -87,3 +87,14 @@ def test_dump_turns_nested_values_into_json(spark, small):
     merchants = [r.merchant for r in dumped.where("merchant IS NOT NULL").limit(5).collect()]
     assert merchants and all(json.loads(m)["name"] for m in merchants)
     assert dumped.count() == jobs.read_table(spark, small, "raw_transactions").count()
+
+
+def test_union_batches_and_preview(spark):
+    from ledgerflow.sources.tables import preview_table, union_batches
+
+    a = spark.createDataFrame([(1, "x")], "id int, name string")
+    b = spark.createDataFrame([(2, 3.5)], "id int, amount double")
+    out = union_batches([a, b, a])
+    assert out.columns == ["id", "name", "amount"] and out.count() == 3
+    schema, rows = preview_table(out, 2)
+    assert schema == out.schema and rows.count() == 2

@@ -14,6 +14,7 @@ from compare import diff
 from ledgerflow import jobs
 from ledgerflow.operators import accounts, cleanse, history, quality, reports, search
 from ledgerflow.plans import refresh
+from ledgerflow.sinks import export
 from ledgerflow.sources import feed
 from ledgerflow.streaming import pages as streams
 
@@ -25,6 +26,8 @@ CASES = {
     "page_summary": (jobs.page_summary, on(search.PAGE_SUMMARY_SQL)),
     "paginate_transactions": (jobs.paginate_transactions, on(search.PAGINATE_FIRST_PAGE_SQL)),
     "statement_view": (jobs.statement_view, on(search.STATEMENT_VIEW_SQL)),
+    "export_transactions_csv": (jobs.export_transactions_csv, on(export.EXPORT_TRANSACTIONS_CSV_SQL)),
+    "export_transactions_json": (jobs.export_transactions_json, on(export.EXPORT_TRANSACTIONS_JSON_SQL)),
     "category_counts": (jobs.category_counts, on(reports.CATEGORY_COUNTS_SQL)),
     "spending_by_category": (jobs.spending_by_category, on(reports.SPENDING_BY_CATEGORY_SQL)),
     "distinct_categories": (jobs.distinct_categories, on(reports.DISTINCT_CATEGORIES_SQL)),
