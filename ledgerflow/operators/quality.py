@@ -61,19 +61,18 @@ def column_profile(table: DataFrame) -> DataFrame:
 def duplicate_ids_report(table: DataFrame) -> DataFrame:
     """Ids stored more than once: rows, distinct versions, statuses seen.
 
-    Rows are first grouped on *all* columns (exact duplicates collapse
-    map-side), then per id; versions is the number of distinct full rows.
+    Repeated ids are found first from the narrow ``id`` column alone; only
+    the rows of those ids -- usually a small share -- are then grouped on
+    all columns (exact duplicates collapse map-side) to count versions.
     """
+    with_id = table.where(F.col("id").isNotNull())
+    repeated = with_id.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("id")
     cols = [f"`{c}`" for c in table.columns]
-    versions = table.where(F.col("id").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    return (
-        versions.groupBy("id")
-        .agg(
-            F.sum("_c").cast("bigint").alias("rows"),
-            F.count(F.lit(1)).cast("bigint").alias("versions"),
-            F.array_sort(F.collect_set("status")).alias("statuses"),
-        )
-        .where(F.col("rows") > 1)
+    versions = with_id.join(repeated, "id", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    return versions.groupBy("id").agg(
+        F.sum("_c").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).cast("bigint").alias("versions"),
+        F.array_sort(F.collect_set("status")).alias("statuses"),
     )
 
 
