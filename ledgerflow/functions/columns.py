@@ -27,7 +27,9 @@ NO_BREAK_SPACE = " "
 
 # Money is summed as a fixed-point decimal, so totals do not depend on the
 # order in which partial sums meet; the result is turned back into a double.
-MONEY_DECIMAL = "decimal(18,6)"
+# 22 integer digits leave no realistic amount to overflow (which would raise
+# under ANSI mode), and sums stay on fast long arithmetic while they fit.
+MONEY_DECIMAL = "decimal(28,6)"
 
 
 def col_of(c: str | Column) -> Column:
