@@ -181,7 +181,8 @@ def workbooks(df: DataFrame, sheet_rows: int = SHEET_DATA_ROWS) -> DataFrame:
         ooxml = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
         def cell(v: str) -> str:
-            v = invalid.sub("", v).replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;").replace("\r", "&#13;")
+            v = invalid.sub("", v).replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
+            v = v.replace("\r", "&#13;")
             return f'<c t="inlineStr"><is><t xml:space="preserve">{v}</t></is></c>'
 
         def row(values) -> str:
@@ -192,7 +193,8 @@ def workbooks(df: DataFrame, sheet_rows: int = SHEET_DATA_ROWS) -> DataFrame:
             with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
                 z.writestr("[Content_Types].xml", (
                     f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Types xmlns="{ct_ns}">'
-                    f'<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+                    f'<Default Extension="rels" '
+                    f'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
                     f'<Default Extension="xml" ContentType="application/xml"/>'
                     f'<Override PartName="/xl/workbook.xml" ContentType="{ooxml}.sheet.main+xml"/>'
                     f'<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{ooxml}.worksheet+xml"/></Types>'

@@ -158,8 +158,10 @@ WITH ok AS (
   SELECT *,
          CASE WHEN regexp_matches(amount_text, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
               THEN CAST(amount_text AS DOUBLE) END AS amount,
-         CASE WHEN regexp_matches(date_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(substr(date_text, 1, 10) AS DATE)
-              WHEN regexp_matches(date_text, '^[0-9]{4}-[0-9]{2}$') THEN TRY_CAST(date_text || '-01' AS DATE) END AS date
+         CASE WHEN regexp_matches(date_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(substr(date_text, 1, 10) AS DATE)
+              WHEN regexp_matches(date_text, '^[0-9]{4}-[0-9]{2}$')
+              THEN TRY_CAST(date_text || '-01' AS DATE) END AS date
   FROM r
 )"""
 

@@ -43,8 +43,9 @@ def test_rollup_levels_add_up(spark):
 
 
 def test_largest_debits_ties_share_rank(spark):
-    rows = [("a", f"t{i}", dt.date(2024, 1, 1), amt, "DEBIT") for i, amt in
-            enumerate([-10.0, -10.0, -5.0, -1.0, 7.0])] + [("b", "x", None, -1.0, "DEBIT"), ("a", "c", None, -99.0, "CREDIT")]
+    amounts = [-10.0, -10.0, -5.0, -1.0, 7.0]
+    rows = [("a", f"t{i}", dt.date(2024, 1, 1), amt, "DEBIT") for i, amt in enumerate(amounts)]
+    rows += [("b", "x", None, -1.0, "DEBIT"), ("a", "c", None, -99.0, "CREDIT")]
     df = spark.createDataFrame(rows, "account_id string, id string, date date, amount double, type string")
     got = sorted((r.account_id, r.id, r.rank) for r in largest_debits_per_account(df, 3).collect())
     assert got == [("a", "t0", 1), ("a", "t1", 1), ("a", "t4", 3), ("b", "x", 1)]

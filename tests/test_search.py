@@ -144,4 +144,5 @@ def test_raw_prefilter_keeps_every_qualifying_row(spark, odd):
 
 def test_flagship_pushes_date_text_bounds(spark, small):
     plan = jobs.search_transactions(spark, small)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(date), IsNotNull(category), IsNotNull(type), GreaterThanOrEqual(date,2024-01)" in plan
+    pushed = "PushedFilters: [IsNotNull(date), IsNotNull(category), IsNotNull(type), GreaterThanOrEqual(date,2024-01)"
+    assert pushed in plan
