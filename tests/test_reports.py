@@ -75,3 +75,26 @@ def test_quartiles_with_ties(spark):
     assert got["a"] == (10.0, 1, 0.0) and got["b"] == (10.0, 1, 0.0)
     assert got["d"] == (1.0, 2, 0.5)
     assert got["c"][1] in (3, 4) and got["c"][2] == 0.75 and got["e"][2] == 0.75
+
+
+def test_nested_values_become_json_text(spark):
+    from ledgerflow.sinks.export import nested_to_json
+
+    df = spark.createDataFrame(
+        [(("Loja X", None), [1, 2], "plain"), (None, None, None)],
+        "merchant struct<name: string, cnpj: string>, tags array<int>, note string",
+    )
+    got = [tuple(r) for r in nested_to_json(df).collect()]
+    assert got == [('{"name":"Loja X"}', "[1,2]", "plain"), (None, None, None)]
+
+
+def test_ordered_category_reports(spark):
+    from ledgerflow.operators.reports import category_counts, spending_by_category
+
+    rows = [("Food", -5.0), ("Food", -1.0), (None, 2.0), ("Gone", None), ("Gone", None), ("Gone", None),
+            ("Pay", 10.0)]
+    df = spark.createDataFrame(rows, "category string, amount double")
+    totals = [(r.category, r.total) for r in spending_by_category(df).collect()]
+    assert totals == [("Food", -6.0), (None, 2.0), ("Pay", 10.0), ("Gone", None)]
+    counts = [(r.category, r["count"]) for r in category_counts(df).collect()]
+    assert counts[0] == ("Gone", 3) and counts[1] == ("Food", 2) and sum(c for _, c in counts) == len(rows)
