@@ -184,3 +184,74 @@ def land_raw_transactions(spark: SparkSession, store: TableStore, keys: DataFram
             run_feed.release()
     log.info("raw_transactions for run %s: written=%s rows=%s", run, result.written, result.rows)
     return result
+
+
+def _latest_run_records_sql(kind: str) -> str:
+    from ledgerflow.sources import feed as f
+
+    if kind == "accounts":
+        return f"""
+WITH {f.FEED_KEYS_CTE_SQL.strip()},
+latest AS (SELECT max(run_started_at) AS run FROM key_lists),
+rows AS (
+  SELECT fr.run_started_at, json_extract(fr.body, '$.results[' || x.i || ']') AS rec
+  FROM keys k JOIN first_response fr USING (run_started_at, item_id),
+       range(CASE WHEN json_valid(fr.body) THEN CAST(coalesce(json_array_length(fr.body, '$.results'), 0) AS BIGINT)
+                  ELSE 0 END) AS x(i)
+  WHERE fr.run_started_at = (SELECT run FROM latest) AND fr.status = 200
+    AND (CASE WHEN json_valid(fr.body) THEN json_type(fr.body) = 'OBJECT' ELSE FALSE END)
+)"""
+    return f"""
+WITH {f.PAGE_WALK_CTE_SQL.strip()},
+kept AS (
+  SELECT t.request_id FROM t JOIN verdict v USING (run_started_at, account_id)
+  WHERE NOT v.missing AND NOT v.bad AND t.page <= v.tpage
+), {f.PAGE_RECORDS_CTE_SQL.strip()},
+{f.FEED_KEYS_CTE_SQL.strip()},
+latest AS (SELECT max(run_started_at) AS run FROM key_lists),
+listed AS (
+  SELECT DISTINCT json_extract_string(json_extract(fr.body, '$.results[' || x.i || ']'), '$.id') AS account_id
+  FROM keys k JOIN first_response fr USING (run_started_at, item_id),
+       range(CASE WHEN json_valid(fr.body) THEN CAST(coalesce(json_array_length(fr.body, '$.results'), 0) AS BIGINT)
+                  ELSE 0 END) AS x(i)
+  WHERE fr.run_started_at = (SELECT run FROM latest) AND fr.status = 200
+    AND (CASE WHEN json_valid(fr.body) THEN json_type(fr.body) = 'OBJECT' ELSE FALSE END)
+), rows AS (
+  SELECT run_started_at, account_id, rec FROM recs
+  WHERE run_started_at = (SELECT run FROM latest) AND request_id IN (SELECT request_id FROM kept)
+    AND account_id IN (SELECT account_id FROM listed)
+)"""
+
+
+# Reference SQL (DuckDB): the raw tables landed from the latest run, with the
+# fields these feeds carry.
+LAND_RAW_ACCOUNTS_SQL = _latest_run_records_sql("accounts") + """
+SELECT json_transform(json_extract(rec, '$.bankData'), '{"closingBalance": "DOUBLE", "transferNumber": "VARCHAR"}')
+         AS bankData,
+       json_extract_string(rec, '$.balance') AS balance,
+       json_transform(json_extract(rec, '$.creditData'),
+         '{"availableCreditLimit": "DOUBLE", "balanceCloseDate": "VARCHAR", "balanceDueDate": "VARCHAR",
+           "brand": "VARCHAR", "creditLimit": "DOUBLE", "level": "VARCHAR", "minimumPayment": "DOUBLE"}')
+         AS creditData,
+       json_extract_string(rec, '$.currencyCode') AS currencyCode, json_extract_string(rec, '$.id') AS id,
+       json_extract_string(rec, '$.itemId') AS itemId, json_extract_string(rec, '$.marketingName') AS marketingName,
+       json_extract_string(rec, '$.name') AS name, json_extract_string(rec, '$.number') AS number,
+       json_extract_string(rec, '$.owner') AS owner, json_extract_string(rec, '$.subtype') AS subtype,
+       json_extract_string(rec, '$.taxNumber') AS taxNumber, json_extract_string(rec, '$.type') AS type,
+       run_started_at AS _ingested_at
+FROM rows WHERE json_type(rec) = 'OBJECT'
+"""
+
+LAND_RAW_TRANSACTIONS_SQL = _latest_run_records_sql("transactions") + """
+SELECT account_id AS accountId, json_extract_string(rec, '$.amount') AS amount,
+       CAST(json_extract(rec, '$.balance') AS DOUBLE) AS balance,
+       json_extract_string(rec, '$.category') AS category, json_extract_string(rec, '$.categoryId') AS categoryId,
+       json_extract_string(rec, '$.currencyCode') AS currencyCode, json_extract_string(rec, '$.date') AS date,
+       json_extract_string(rec, '$.description') AS description,
+       json_extract_string(rec, '$.descriptionRaw') AS descriptionRaw, json_extract_string(rec, '$.id') AS id,
+       json_transform(json_extract(rec, '$.merchant'),
+         '{"businessName": "VARCHAR", "category": "VARCHAR", "cnpj": "VARCHAR", "name": "VARCHAR"}') AS merchant,
+       json_extract_string(rec, '$.operationType') AS operationType, json_extract_string(rec, '$.status') AS status,
+       json_extract_string(rec, '$.type') AS type, run_started_at AS _ingested_at
+FROM rows WHERE json_type(rec) = 'OBJECT'
+"""

@@ -218,3 +218,46 @@ FROM transactions WHERE id IS NULL
 # Reference SQL (DuckDB, after the cleansed common table expressions): the
 # merged table for all runs over the cleansed raw transactions.
 UPSERT_FETCHED_TRANSACTIONS_SQL = _merged_reference_sql()
+
+
+def _refresh_reference_sql() -> str:
+    return f"""
+WITH {feed.PAGE_WALK_CTE_SQL.strip()},
+kept AS (
+  SELECT t.request_id FROM t JOIN verdict v USING (run_started_at, account_id)
+  WHERE NOT v.missing AND NOT v.bad AND t.page <= v.tpage
+), {feed.PAGE_RECORDS_CTE_SQL.strip()},
+{feed.FEED_KEYS_CTE_SQL.strip()},
+latest AS (SELECT max(run_started_at) AS run FROM key_lists),
+chosen AS (
+  SELECT k.run_started_at, k.item_id, f.status,
+         CASE WHEN json_valid(f.body) THEN json_type(f.body) = 'OBJECT' ELSE FALSE END AS is_obj, f.body
+  FROM keys k LEFT JOIN first_response f USING (run_started_at, item_id)
+  WHERE k.run_started_at = (SELECT run FROM latest)
+), acc AS (
+  SELECT json_extract(c.body, '$.results[' || x.i || ']') AS rec
+  FROM chosen c, range(CAST(coalesce(json_array_length(c.body, '$.results'), 0) AS BIGINT)) AS x(i)
+  WHERE c.status = 200 AND c.is_obj
+), listed AS (
+  SELECT DISTINCT json_extract_string(rec, '$.id') AS account_id FROM acc
+  WHERE json_extract_string(rec, '$.id') IS NOT NULL
+), counts AS (
+  SELECT
+    (SELECT count(*) FROM acc WHERE json_type(rec) = 'OBJECT') AS acc_rows,
+    (SELECT count(*) FROM recs
+      WHERE run_started_at = (SELECT run FROM latest) AND request_id IN (SELECT request_id FROM kept)
+        AND account_id IN (SELECT account_id FROM listed) AND json_type(rec) = 'OBJECT') AS tx_rows,
+    (SELECT count(*) FROM chosen WHERE status IS NULL OR status <> 200 OR NOT is_obj) AS failed_items,
+    (SELECT count(*) FROM verdict
+      WHERE (missing OR bad) AND run_started_at = (SELECT run FROM latest)) AS failed_accounts
+)
+SELECT name AS table_name, n > 0 AS written, CASE WHEN n > 0 THEN n END AS rows, failed_items, failed_accounts
+FROM counts, (VALUES ('raw_accounts', 0), ('raw_transactions', 1), ('cleansed_accounts', 0),
+                     ('cleansed_transactions', 1)) AS layers(name, kind),
+     LATERAL (SELECT CASE WHEN kind = 0 THEN acc_rows ELSE tx_rows END AS n)
+"""
+
+
+# Reference SQL (DuckDB): the report of a refresh of the latest run into an
+# empty warehouse.
+REFRESH_SQL = _refresh_reference_sql()

@@ -454,3 +454,13 @@ SELECT run_started_at, 'account', account_id,
        CASE WHEN missing THEN NULL ELSE request_id END, CASE WHEN missing THEN NULL ELSE status END
 FROM verdict WHERE missing OR bad
 """
+
+LAND_ACCOUNTS_SQL = f"""
+WITH {FEED_KEYS_CTE_SQL.strip()}
+SELECT f.run_started_at, f.item_id, f.request_id, CAST(x.i AS INTEGER) AS position,
+       json_extract_string(json_extract(f.body, '$.results[' || x.i || ']'), '$.id') AS account_id,
+       CAST(json_extract(f.body, '$.results[' || x.i || ']') AS VARCHAR) AS record
+FROM keys k JOIN first_response f USING (run_started_at, item_id),
+     range(CAST(coalesce(json_array_length(f.body, '$.results'), 0) AS BIGINT)) AS x(i)
+WHERE f.status = 200 AND (CASE WHEN json_valid(f.body) THEN json_type(f.body) = 'OBJECT' ELSE FALSE END)
+"""

@@ -13,7 +13,7 @@ from compare import diff
 
 from ledgerflow import jobs
 from ledgerflow.operators import accounts, cleanse, history, quality, reports, search
-from ledgerflow.plans import refresh
+from ledgerflow.plans import landing, refresh
 from ledgerflow.sinks import export
 from ledgerflow.sources import feed
 from ledgerflow.streaming import pages as streams
@@ -72,6 +72,10 @@ CASES = {
     "stream_latest_transactions": (jobs.stream_latest_transactions, streams.STREAM_LATEST_TRANSACTIONS_SQL),
     "stream_first_seen": (jobs.stream_first_seen, streams.STREAM_FIRST_SEEN_SQL),
     "upsert_fetched_transactions": (jobs.upsert_fetched_transactions, on(refresh.UPSERT_FETCHED_TRANSACTIONS_SQL)),
+    "land_accounts": (jobs.land_accounts, feed.LAND_ACCOUNTS_SQL),
+    "refresh": (jobs.refresh, refresh.REFRESH_SQL),
+    "land_raw_accounts": (jobs.land_raw_accounts, landing.LAND_RAW_ACCOUNTS_SQL),
+    "land_raw_transactions": (jobs.land_raw_transactions, landing.LAND_RAW_TRANSACTIONS_SQL),
 }
 
 
