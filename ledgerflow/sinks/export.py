@@ -302,3 +302,37 @@ EXPORT_TRANSACTIONS_JSON_SQL = r"""
 SELECT strftime(date, '%Y-%m-%d') AS date, description, amount, category, type, currency_code, account_id,
        status, operation_type
 """ + _LISTING_FILTER_SQL
+
+
+def _plain_number_sql(expr: str) -> str:
+    return (f"regexp_replace(regexp_replace(CAST(CAST({expr} AS DECIMAL(38,10)) AS VARCHAR), '0+$', ''), "
+            f"'\\.$', '')")
+
+
+def _struct_json_sql(column: str, fields: list[tuple[str, str]]) -> str:
+    """Compact JSON of a struct column with NULL fields left out (DuckDB)."""
+    parts = []
+    for name, kind in fields:
+        value = f"{column}.{name}"
+        text = f"to_json({value})" if kind == "text" else f"CAST({value} AS VARCHAR)"
+        parts.append(f"CASE WHEN {value} IS NOT NULL THEN '\"{name}\":' || {text} END")
+    items = ", ".join(parts)
+    return (f"CASE WHEN {column} IS NOT NULL THEN "
+            f"'{{' || array_to_string(list_filter([{items}], lambda e: e IS NOT NULL), ',') || '}}' END")
+
+
+DUMP_TABLE_CSV_SQL = f"""
+SELECT accountId, amount, {_plain_number_sql('amountInAccountCurrency')} AS amountInAccountCurrency,
+       {_plain_number_sql('balance')} AS balance, category, categoryId,
+       {_struct_json_sql('creditCardMetadata', [('installmentNumber', 'number'), ('totalInstallments', 'number'),
+                                                 ('totalAmount', 'number'), ('purchaseDate', 'text'),
+                                                 ('billId', 'text')])} AS creditCardMetadata,
+       currencyCode, date, description, descriptionRaw, id,
+       {_struct_json_sql('merchant', [('name', 'text'), ('businessName', 'text'), ('cnpj', 'text'),
+                                      ('category', 'text')])} AS merchant,
+       operationType,
+       {_struct_json_sql('paymentData', [('paymentMethod', 'text'), ('referenceNumber', 'text'),
+                                         ('reason', 'text')])} AS paymentData,
+       providerCode, status, type, _ingested_at
+FROM raw_transactions
+"""

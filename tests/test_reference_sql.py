@@ -73,6 +73,7 @@ CASES = {
     "stream_first_seen": (jobs.stream_first_seen, streams.STREAM_FIRST_SEEN_SQL),
     "upsert_fetched_transactions": (jobs.upsert_fetched_transactions, on(refresh.UPSERT_FETCHED_TRANSACTIONS_SQL)),
     "land_accounts": (jobs.land_accounts, feed.LAND_ACCOUNTS_SQL),
+    "dump_table_csv": (jobs.dump_table_csv, export.DUMP_TABLE_CSV_SQL),
     "refresh": (jobs.refresh, refresh.REFRESH_SQL),
     "land_raw_accounts": (jobs.land_raw_accounts, landing.LAND_RAW_ACCOUNTS_SQL),
     "land_raw_transactions": (jobs.land_raw_transactions, landing.LAND_RAW_TRANSACTIONS_SQL),
