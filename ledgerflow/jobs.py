@@ -15,14 +15,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.config import fresh_dir, warehouse_for
 from ledgerflow.operators import accounts as account_ops
 from ledgerflow.operators import approx, classify, cleanse, history, quality, reports, search
-from ledgerflow.sources import feed
-from ledgerflow.config import fresh_dir, warehouse_for
 from ledgerflow.plans import landing, layers
 from ledgerflow.plans import refresh as refresh_plan
 from ledgerflow.plans import sql as sql_plan
 from ledgerflow.sinks import export
+from ledgerflow.sources import feed
 from ledgerflow.sources.tables import TableStore, literal_rows, read_table, register_views, table_path
 from ledgerflow.streaming import pages as streams
 
@@ -41,131 +41,163 @@ def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Food debits from 5 to 20 January 2024, newest first; the date bounds also prune the raw scan."""
     raw = read_table(spark, tables_dir, "raw_transactions").where(search.raw_date_prefilter(SEARCH_FILTER))
     return search.search_transactions(cleanse.cleanse_transactions(raw), SEARCH_FILTER)
 
 
 def recent_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 newest transactions (date, description, amount, category)."""
     return search.recent_transactions(transactions(spark, tables_dir), 50)
 
 
 def page_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and page count of the unfiltered listing, 50 rows per page."""
     return search.page_summary(transactions(spark, tables_dir))
 
 
 def paginate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first page of 50 rows of the newest-first listing, numbered."""
     return search.paginate_transactions(transactions(spark, tables_dir), page=0, size=50)
 
 
 def statement_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statement lines with Brazilian money text, default currency and flow direction."""
     return search.statement_view(transactions(spark, tables_dir))
 
 
 def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per exact category text, largest first."""
     return reports.category_counts(transactions(spark, tables_dir))
 
 
 def spending_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signed net amount per category, smallest first."""
     return reports.spending_by_category(transactions(spark, tables_dir))
 
 
 def distinct_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct category texts offered by the category filter."""
     return reports.distinct_categories(transactions(spark, tables_dir))
 
 
 def category_type_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and totals per (type, category), per type and overall."""
     return reports.category_type_rollup(transactions(spark, tables_dir))
 
 
 def category_spend_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, median, standard deviation, minimum and maximum per category."""
     return reports.category_spend_stats(transactions(spark, tables_dir))
 
 
 def category_type_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit and debit rows and totals per category."""
     return reports.category_type_pivot(transactions(spark, tables_dir))
 
 
 def amount_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and totals per band of absolute amount and type."""
     return reports.amount_bands(transactions(spark, tables_dir))
 
 
 def operation_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, accounts, total and oldest date per operation and status."""
     return reports.operation_status_summary(transactions(spark, tables_dir))
 
 
 def currency_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, net, inflow and outflow per currency (missing codes as BRL)."""
     return reports.currency_mix(transactions(spark, tables_dir))
 
 
 def merchant_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, accounts, total and consistent CNPJ per merchant name."""
     return reports.merchant_spend(transactions(spark, tables_dir))
 
 
 def installment_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Installment purchases and what is still to come, per card account."""
     return reports.installment_plans(transactions(spark, tables_dir))
 
 
 def account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts and total balance per type, subtype and currency."""
     return reports.account_balances(accounts(spark, tables_dir))
 
 
 def sign_type_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose sign disagrees with CREDIT/DEBIT, per operation type."""
     return reports.sign_type_mismatch(transactions(spark, tables_dir))
 
 
 def weekly_inflow_outflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inflow, outflow, net, rows and active accounts per Monday-based week."""
     return reports.weekly_inflow_outflow(transactions(spark, tables_dir))
 
 
 def monthly_cashflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inflow, outflow, net and rows per account and calendar month."""
     return reports.monthly_cashflow(transactions(spark, tables_dir))
 
 
 def gap_free_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rows, inflow and outflow over every day of the covered range."""
     return reports.gap_free_daily_spend(transactions(spark, tables_dir))
 
 
 def running_net(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's running net amount, day by day."""
     return history.running_net(transactions(spark, tables_dir))
 
 
 def trailing_seven_day_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend and rows of the trailing seven days per account and active day."""
     return history.trailing_seven_day_spend(transactions(spark, tables_dir))
 
 
 def days_between_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap in days to the account's previous active day."""
     return history.days_between_transactions(transactions(spark, tables_dir))
 
 
 def newest_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest transaction of each account."""
     return history.newest_per_account(transactions(spark, tables_dir))
 
 
 def largest_debits_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three largest debits of each account, ties sharing a rank."""
     return history.largest_debits_per_account(transactions(spark, tables_dir), k=3)
 
 
 def above_account_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions above their account's mean amount."""
     return history.above_account_mean(transactions(spark, tables_dir))
 
 
 def debits_near_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credits of the same account within three days of each debit."""
     return history.debits_near_credits(transactions(spark, tables_dir), days=3)
 
 
 def latest_credit_before_debit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The account's latest credit on or before each debit, and the days since."""
     return history.latest_credit_before_debit(transactions(spark, tables_dir))
 
 
 def weekly_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts active in a week and not in the next one."""
     return history.weekly_churn(transactions(spark, tables_dir))
 
 
 def transactions_with_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions with their account's name, type, subtype and owner."""
     return account_ops.transactions_with_account(transactions(spark, tables_dir), accounts(spark, tables_dir))
 
 
 def account_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account with its transaction count, first and last date and net."""
     return account_ops.account_activity(transactions(spark, tables_dir), accounts(spark, tables_dir))
 
 
@@ -173,54 +205,67 @@ DORMANT_SINCE = "2024-04-01"
 
 
 def dormant_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts with no transaction since 1 April 2024."""
     return account_ops.dormant_accounts(transactions(spark, tables_dir), accounts(spark, tables_dir), DORMANT_SINCE)
 
 
 def daily_balance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-of-day balance of each bank account on each day it moved."""
     return account_ops.daily_balance_history(transactions(spark, tables_dir), accounts(spark, tables_dir))
 
 
 def account_spend_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts in four equal-rank groups by total spend."""
     return account_ops.account_spend_quartiles(transactions(spark, tables_dir))
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULLs and distinct values of every raw transaction column."""
     return quality.column_profile(read_table(spark, tables_dir, "raw_transactions"))
 
 
 def duplicate_ids_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids stored more than once, with versions and statuses."""
     return quality.duplicate_ids_report(read_table(spark, tables_dir, "raw_transactions"))
 
 
 def category_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category labels written several ways (case, spaces, composition)."""
     return quality.category_text_variants(transactions(spark, tables_dir))
 
 
 def normalized_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and variants per normalized statement description."""
     return quality.normalized_descriptions(transactions(spark, tables_dir))
 
 
 def stale_pending_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions still pending more than a week after their date."""
     return quality.stale_pending_transactions(transactions(spark, tables_dir), days=7)
 
 
 def approx_distinct_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct merchants per category."""
     return approx.approx_distinct_merchants(transactions(spark, tables_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 25th, 50th and 90th percentile of amounts per category."""
     return approx.approx_amount_quantiles(transactions(spark, tables_dir))
 
 
 def approx_top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 merchants with the most transactions."""
     return approx.approx_top_merchants(transactions(spark, tables_dir), k=20)
 
 
 def sample_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible 1% Bernoulli sample of the transactions."""
     return approx.sample_transactions(transactions(spark, tables_dir), fraction=0.01, seed=42)
 
 
 def categorize_uncategorized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted categories of uncategorized and held-out transactions."""
     return classify.categorize_uncategorized(transactions(spark, tables_dir)).predictions
 
 
@@ -233,33 +278,40 @@ def _feed(spark: SparkSession, tables_dir: str):
 
 
 def source_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct item ids to fetch in each run."""
     return feed.source_keys(read_table(spark, tables_dir, "key_lists"))
 
 
 def land_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account objects returned for each run's items; failed items give none."""
     keys, responses, _ = _feed(spark, tables_dir)
     return feed.land_accounts(feed.source_keys(keys), responses)
 
 
 def assemble_transaction_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record ids of each fully fetched account's pages, per run."""
     return feed.assemble_transaction_pages(read_table(spark, tables_dir, "transaction_pages"))
 
 
 def fetch_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows fetched against the declared total, per run and account."""
     return feed.fetch_completeness(read_table(spark, tables_dir, "transaction_pages"))
 
 
 def failed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed items and accounts per run, with the first failing request."""
     keys, responses, pages = _feed(spark, tables_dir)
     return feed.failed_keys(feed.source_keys(keys), responses, pages)
 
 
 def response_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed requests per endpoint, status and error code."""
     _, responses, pages = _feed(spark, tables_dir)
     return feed.response_errors(responses, pages)
 
 
 def record_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields, NULLs and JSON types the fetched records carry, per run."""
     return feed.record_field_profile(read_table(spark, tables_dir, "transaction_pages"))
 
 
