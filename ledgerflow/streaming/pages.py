@@ -77,13 +77,36 @@ def _best_per_id(records: DataFrame, pick) -> DataFrame:
 
 
 def merge_best(store: TableStore, table: str, batch: DataFrame, pick) -> None:
-    """Merge the batch's best record per id into ``table`` (idempotent)."""
+    """Merge the batch's best record per id into ``table`` (idempotent).
+
+    On a Parquet store the merged result is published as a new version; on
+    a Delta store (``TableStore(fmt="delta")`` with the Delta connector) a
+    MERGE touches only the batch's ids.
+    """
     best = _best_per_id(page_records(batch), pick)
+    if store.fmt == "delta" and store.exists(table):
+        _delta_merge(store, table, best, "s._k > t._k" if pick is F.max else "s._k < t._k")
+        return
     if store.exists(table):
         best = best.unionByName(store.read(table)).groupBy("id").agg(pick("_k").alias("_k"))
     store.write(table, best)
 
 
+def _delta_merge(store: TableStore, table: str, best: DataFrame, better: str) -> None:
+    try:
+        from delta.tables import DeltaTable
+    except ImportError as err:
+        raise RuntimeError("a Delta store needs the delta-spark package and connector") from err
+    target = DeltaTable.forPath(store.spark, store.current_path(table))
+    (
+        target.alias("t")
+        .merge(best.alias("s"), "t.id = s.id")
+        .whenMatchedUpdate(condition=better, set={"_k": "s._k"})
+        .whenNotMatchedInsertAll()
+        .execute()
+    )
+
+
 def run_to_completion(query_builder, checkpoint: str) -> None:
     """Start a stream that processes everything available, then stops."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
