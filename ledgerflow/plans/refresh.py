@@ -39,14 +39,27 @@ def failed_counts(run_feed: RunFeed) -> tuple[int, int]:
     return int(row["items"]), int(row["accounts"])
 
 
+class IncompleteFetch(RuntimeError):
+    """A strict refresh found failed items or accounts and published nothing."""
+
+
 def refresh(spark: SparkSession, store: TableStore, keys: DataFrame, responses: DataFrame, pages: DataFrame,
-            run: str | None = None, processed_at=None) -> DataFrame:
-    """Reload ``run`` (default latest) into raw and cleansed tables; report."""
+            run: str | None = None, processed_at=None, strict: bool = False) -> DataFrame:
+    """Reload ``run`` (default latest) into raw and cleansed tables; report.
+
+    By default failed items and accounts are left out and counted in the
+    report.  With ``strict`` any failure stops the refresh before a table is
+    written, so the published tables never mix complete and partial data.
+    """
     run = run or latest_run(keys)
     if run is None:
         return literal_rows(spark, [(t, False, store.row_count(t), 0, 0) for t in LAYER_TABLES], REPORT_SCHEMA)
     run_feed = RunFeed.of(keys, responses, pages, run)
     try:
+        if strict:
+            items, accounts = failed_counts(run_feed)
+            if items or accounts:
+                raise IncompleteFetch(f"run {run}: {items} failed items, {accounts} failed accounts; nothing written")
         return _refresh(spark, store, keys, responses, pages, run_feed, processed_at)
     finally:
         run_feed.release()

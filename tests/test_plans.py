@@ -123,3 +123,13 @@ def test_cleanse_job_writes_and_counts(spark, small):
     df = jobs.cleanse_transactions(spark, small)
     assert df.count() == jobs.read_table(spark, small, "raw_transactions").count()
     assert jobs.warehouse(spark, small).row_count("cleansed_transactions") == df.count()
+
+
+def test_strict_refresh_refuses_partial_runs(spark, scratch):
+    import pytest
+
+    keys, responses, pages = feed_frames(spark)
+    store = TableStore(spark, scratch)
+    with pytest.raises(refresh_plan.IncompleteFetch):
+        refresh_plan.refresh(spark, store, keys, responses, pages, RUN1, strict=True)
+    assert not store.exists("raw_transactions") and not store.exists("cleansed_transactions")
