@@ -30,6 +30,32 @@ def snake_case_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[snake_case(c) for c in df.columns])
 
 
+# Columns every later job relies on, with their cleansed types.  A feed run
+# whose records never carried one of them still cleanses to a table that has
+# it (all NULL), so reports keep working when fields come and go.
+CORE_TRANSACTION_COLUMNS = {
+    "account_id": "string", "amount": "double", "category": "string", "currency_code": "string",
+    "date": "date", "description": "string", "id": "string", "operation_type": "string",
+    "status": "string", "type": "string",
+    "merchant": "struct<name:string,businessName:string,cnpj:string,category:string>",
+    "credit_card_metadata": (
+        "struct<installmentNumber:bigint,totalInstallments:bigint,totalAmount:double,purchaseDate:string,"
+        "billId:string>"
+    ),
+    "_ingested_at": "string",
+}
+CORE_ACCOUNT_COLUMNS = {
+    "balance": "double", "currency_code": "string", "id": "string", "name": "string", "number": "string",
+    "owner": "string", "subtype": "string", "type": "string", "_ingested_at": "string",
+}
+
+
+def with_core_columns(df: DataFrame, core: dict[str, str]) -> DataFrame:
+    """Append any missing core column as a typed NULL; others pass through."""
+    missing = [F.lit(None).cast(t).alias(c) for c, t in core.items() if c not in df.columns]
+    return df.select("*", *missing) if missing else df
+
+
 def _money(df: DataFrame, name: str) -> Column:
     dtype = df.schema[name].dataType
     if isinstance(dtype, NumericType):
@@ -55,7 +81,8 @@ def cleanse_accounts(raw_accounts: DataFrame, processed_at=None) -> DataFrame:
         _money(raw_accounts, c).alias(c) if c == "balance" else F.col(f"`{c}`")
         for c in raw_accounts.columns
     ])
-    return snake_case_columns(typed).withColumn("processed_at", _processed_at(processed_at))
+    renamed = with_core_columns(snake_case_columns(typed), CORE_ACCOUNT_COLUMNS)
+    return renamed.withColumn("processed_at", _processed_at(processed_at))
 
 
 def cleanse_transactions(raw_transactions: DataFrame, processed_at=None) -> DataFrame:
@@ -74,7 +101,8 @@ def cleanse_transactions(raw_transactions: DataFrame, processed_at=None) -> Data
         return F.col(f"`{c}`")
 
     out = raw_transactions.select(*[typed(c) for c in raw_transactions.columns])
-    return snake_case_columns(out).withColumn("processed_at", _processed_at(processed_at))
+    renamed = with_core_columns(snake_case_columns(out), CORE_TRANSACTION_COLUMNS)
+    return renamed.withColumn("processed_at", _processed_at(processed_at))
 
 
 def quarantine_reasons(raw_transactions: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def test_cleanse_accounts_balance_text_or_number(spark):
     assert [r.balance for r in cleanse_accounts(text).collect()] == [10.5, None]
     num = spark.createDataFrame([(10.5, "acc")], "balance double, currencyCode string")
     out = cleanse_accounts(num)
-    assert out.columns == ["balance", "currency_code", "processed_at"]
+    assert out.columns[:2] == ["balance", "currency_code"] and out.columns[-1] == "processed_at"
     assert out.first().balance == 10.5
 
 
@@ -110,3 +110,15 @@ def test_cleansing_keeps_row_count(spark, amounts):
     df = spark.createDataFrame([(a,) for a in amounts], "amount string")
     assert cleanse_transactions(df).count() == len(amounts)
     assert cleanse_transactions(df).where(F.col("amount").isNotNull()).count() <= len(amounts)
+
+
+def test_missing_core_columns_become_typed_nulls(spark):
+    from ledgerflow.operators.reports import merchant_spend, spending_by_category
+
+    df = spark.createDataFrame([("a1", "1.5", "2024-01-01", STAMP)], "accountId string, amount string, date string, "
+                               "_ingested_at string")
+    out = cleanse_transactions(df)
+    assert out.schema["category"].dataType.simpleString() == "string"
+    assert out.schema["merchant"].dataType.simpleString().startswith("struct<name:string")
+    assert spending_by_category(out).collect()[0].total == 1.5
+    assert merchant_spend(out).count() == 0
