@@ -3,9 +3,9 @@
 Every report is one ``groupBy``/``rollup`` with partial (map-side)
 aggregation, so a category, account or merchant holding a large share of
 the rows is pre-aggregated on every partition before the shuffle and never
-piles up in one task.  Money is summed as a fixed-point decimal (see
-:func:`ledgerflow.functions.columns.money_sum`) so totals are independent of
-row order.  Distinct counts use Spark's two-level distinct aggregation,
+piles up in one task.  Money is summed exactly in whole units and
+micro-units (see :func:`ledgerflow.functions.columns.money_sum`), so totals
+are independent of row order.  Distinct counts use Spark's two-level distinct aggregation,
 which also combines map-side.
 """
 
@@ -183,12 +183,10 @@ def operation_status_summary(transactions: DataFrame) -> DataFrame:
 
 def _flows(amount: str = "amount") -> list[Column]:
     a = F.col(amount)
-    inflow = F.coalesce(F.sum(F.when(a >= 0, a.cast(MONEY_DECIMAL))), F.lit(0).cast(MONEY_DECIMAL))
-    outflow = F.coalesce(F.sum(F.when(a < 0, a.cast(MONEY_DECIMAL))), F.lit(0).cast(MONEY_DECIMAL))
     return [
-        inflow.cast("double").alias("inflow"),
-        outflow.cast("double").alias("outflow"),
-        (inflow + outflow).cast("double").alias("net"),
+        money_sum_where(a >= 0, a).alias("inflow"),
+        money_sum_where(a < 0, a).alias("outflow"),
+        F.coalesce(money_sum(a), F.lit(0.0)).alias("net"),
     ]
 
 
