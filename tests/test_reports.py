@@ -98,3 +98,19 @@ def test_ordered_category_reports(spark):
     assert totals == [("Food", -6.0), (None, 2.0), ("Pay", 10.0), ("Gone", None)]
     counts = [(r.category, r["count"]) for r in category_counts(df).collect()]
     assert counts[0] == ("Gone", 3) and counts[1] == ("Food", 2) and sum(c for _, c in counts) == len(rows)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.decimals(min_value=-10**9, max_value=10**9, places=2,
+                                                 allow_nan=False, allow_infinity=False)), max_size=40))
+def test_money_sum_is_the_exact_decimal_sum(spark, amounts):
+    from decimal import Decimal
+
+    from ledgerflow.functions.columns import money_sum
+
+    rows = [(1, None if a is None else float(a)) for a in amounts] + [(2, None)]
+    got = {r.g: r.s for r in spark.createDataFrame(rows, "g int, a double").groupBy("g")
+           .agg(money_sum("a").alias("s")).collect()}
+    present = [Decimal(str(float(a))) for a in amounts if a is not None]
+    assert got[2] is None
+    assert got.get(1) == (float(sum(present)) if present else None)
