@@ -220,13 +220,13 @@ def assembled_records(pages: DataFrame, meta: DataFrame | None = None,
 
 
 def fetch_completeness(pages: DataFrame) -> DataFrame:
-    """Rows fetched against the declared total, per (run, account)."""
-    ok = (F.col("status") == 200) & F.col("is_object")
-    parsed = pages.select(
-        RUN, ACCOUNT, "page", "status",
-        is_json_object("body").alias("is_object"),
-        F.from_json("body", ID_PAGE_SCHEMA).alias("_p"),
-    )
+    """Rows fetched against the declared total, per (run, account).
+
+    Bodies are parsed once: one that is not a JSON object has neither
+    results nor a total, so it adds no rows and declares nothing.
+    """
+    ok = F.col("status") == 200
+    parsed = pages.select(RUN, ACCOUNT, "page", "status", F.from_json("body", ID_PAGE_SCHEMA).alias("_p"))
     summary = parsed.groupBy(RUN, ACCOUNT).agg(
         F.count(F.lit(1)).alias("pages"),
         F.count(F.when(F.col("status") != 200, 1)).alias("failed_pages"),
@@ -290,8 +290,11 @@ def response_errors(responses: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def record_field_profile(pages: DataFrame) -> DataFrame:
-    """Per (run, field): records carrying it, NULL values, JSON value types."""
-    ok = pages.where((F.col("status") == 200) & is_json_object("body"))
+    """Per (run, field): records carrying it, NULL values, JSON value types.
+
+    Bodies are parsed once: one that is not a JSON object has no results.
+    """
+    ok = pages.where(F.col("status") == 200)
     records = ok.select(
         RUN, F.explode(F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>")).alias("rec")
     ).where(F.schema_of_variant("rec").startswith("OBJECT"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.functions.columns import MONEY_DECIMAL, parse_amount, parse_date
-from ledgerflow.sources.feed import RECORD_PAGE_SCHEMA, is_json_object
+from ledgerflow.sources.feed import RECORD_PAGE_SCHEMA
 from ledgerflow.sources.tables import TableStore
 
 RECORD_SCHEMA = "id string, date string, amount string, category string, type string, status string"
@@ -46,8 +46,12 @@ def page_stream(spark: SparkSession, folder: str, schema: StructType, max_files_
 
 
 def page_records(pages: DataFrame) -> DataFrame:
-    """Records of status-200 object pages, cleansed, with their order key."""
-    ok = pages.where((F.col("status") == 200) & is_json_object("body"))
+    """Records of status-200 object pages, cleansed, with their order key.
+
+    A body that is not a JSON object parses to no results, so each body is
+    parsed once.
+    """
+    ok = pages.where(F.col("status") == 200)
     exploded = ok.select(
         "run_started_at", "account_id", "request_id", "requested_at",
         F.posexplode(F.from_json("body", RECORD_PAGE_SCHEMA).getField("results")).alias("position", "record"),
