@@ -158,9 +158,10 @@ def workbooks(df: DataFrame, sheet_rows: int = SHEET_DATA_ROWS) -> DataFrame:
     """Workbooks of text cells: ``(workbook, rows, content)``.
 
     Each task turns its own rows into one workbook per ``sheet_rows`` rows
-    (header row first; NULL becomes an empty cell).  The ``content`` column
-    holds the .xlsx bytes; write it out with :func:`save_workbooks` or keep
-    it as a table.
+    (header row first; NULL becomes an empty cell).  Rows stream straight
+    into the compressed sheet, so a task holds one compressed workbook at a
+    time.  The ``content`` column holds the .xlsx bytes; write it out with
+    :func:`save_workbooks` or keep it as a table.
     """
     header = list(df.columns)
     text = to_text_columns(df).select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in header])
@@ -188,10 +189,13 @@ def workbooks(df: DataFrame, sheet_rows: int = SHEET_DATA_ROWS) -> DataFrame:
         def row(values) -> str:
             return "<row>" + "".join(cell(v) for v in values) + "</row>"
 
-        def package(lines: list[str]) -> bytes:
-            buf = io.BytesIO()
-            with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-                z.writestr("[Content_Types].xml", (
+        class Book:
+            """One workbook being written: rows stream into the compressed sheet."""
+
+            def __init__(self):
+                self.buf = io.BytesIO()
+                self.zip = zipfile.ZipFile(self.buf, "w", zipfile.ZIP_DEFLATED)
+                self.zip.writestr("[Content_Types].xml", (
                     f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Types xmlns="{ct_ns}">'
                     f'<Default Extension="rels" '
                     f'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
@@ -199,49 +203,60 @@ def workbooks(df: DataFrame, sheet_rows: int = SHEET_DATA_ROWS) -> DataFrame:
                     f'<Override PartName="/xl/workbook.xml" ContentType="{ooxml}.sheet.main+xml"/>'
                     f'<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{ooxml}.worksheet+xml"/></Types>'
                 ))
-                z.writestr("_rels/.rels", (
+                self.zip.writestr("_rels/.rels", (
                     f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Relationships xmlns="{pkg_ns}">'
                     f'<Relationship Id="rId1" Type="{rel_ns}/officeDocument" Target="xl/workbook.xml"/></Relationships>'
                 ))
-                z.writestr("xl/workbook.xml", (
+                self.zip.writestr("xl/workbook.xml", (
                     f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><workbook xmlns="{ns}" '
                     f'xmlns:r="{rel_ns}"><sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>'
                 ))
-                z.writestr("xl/_rels/workbook.xml.rels", (
+                self.zip.writestr("xl/_rels/workbook.xml.rels", (
                     f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Relationships xmlns="{pkg_ns}">'
                     f'<Relationship Id="rId1" Type="{rel_ns}/worksheet" Target="worksheets/sheet1.xml"/>'
                     f'</Relationships>'
                 ))
-                z.writestr("xl/worksheets/sheet1.xml", (
+                self.sheet = self.zip.open("xl/worksheets/sheet1.xml", "w", force_zip64=True)
+                self.sheet.write((
                     f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{ns}"><sheetData>'
-                    + row(header) + "".join(lines) + "</sheetData></worksheet>"
-                ))
-            return buf.getvalue()
+                    + row(header)
+                ).encode("utf-8"))
+                self.rows = 0
+
+            def add(self, values) -> None:
+                self.sheet.write(row(values).encode("utf-8"))
+                self.rows += 1
+
+            def close(self) -> bytes:
+                self.sheet.write(b"</sheetData></worksheet>")
+                self.sheet.close()
+                self.zip.close()
+                return self.buf.getvalue()
 
         import pandas as pd
 
         part = TaskContext.get().partitionId()
-        chunk: list[str] = []
         shard = 0
+        book = None
 
-        def flush():
-            nonlocal chunk, shard
-            out = pd.DataFrame({
+        def finish(done: Book):
+            return pd.DataFrame({
                 "workbook": [f"part-{part:05d}-{shard:04d}"],
-                "rows": [len(chunk)],
-                "content": [package(chunk)],
+                "rows": [done.rows],
+                "content": [done.close()],
             })
-            chunk = []
-            shard += 1
-            return out
 
         for batch in batches:
             for values in batch[header].itertuples(index=False, name=None):
-                chunk.append(row(values))
-                if len(chunk) >= limit:
-                    yield flush()
-        if chunk:
-            yield flush()
+                if book is None:
+                    book = Book()
+                book.add(values)
+                if book.rows >= limit:
+                    yield finish(book)
+                    book = None
+                    shard += 1
+        if book is not None:
+            yield finish(book)
 
     return text.mapInPandas(build, WORKBOOK_SCHEMA)
 
