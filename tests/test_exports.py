@@ -98,3 +98,12 @@ def test_union_batches_and_preview(spark):
     assert out.columns == ["id", "name", "amount"] and out.count() == 3
     schema, rows = preview_table(out, 2)
     assert schema == out.schema and rows.count() == 2
+
+
+def test_save_workbooks_writes_files(spark, scratch):
+    folder = os.path.join(scratch, "books")
+    export.save_workbooks(export.workbooks(awkward_df(spark).coalesce(1), sheet_rows=5), folder)
+    names = sorted(os.listdir(folder))
+    assert names == ["part-00000-0000.xlsx", "part-00000-0001.xlsx"]
+    rows = [export.read_workbook_rows(open(os.path.join(folder, n), "rb").read()) for n in names]
+    assert [len(r) - 1 for r in rows] == [5, len(AWKWARD) - 5]
