@@ -98,6 +98,17 @@ EXACT_LIMIT = 1e15
 MICRO = 1_000_000
 
 
+def _exact_parts(a: Column, scale: int = 6) -> tuple[Column, Column, Column]:
+    """(exact decimal total, huge-value double total, count of exact values)."""
+    exact = F.abs(a) < F.lit(EXACT_LIMIT)
+    whole = F.floor(a)
+    units = F.sum(F.when(exact, whole.cast("long")))
+    micros = F.sum(F.when(exact, F.round((a - whole) * F.lit(MICRO)).cast("long")))
+    dec = f"decimal(38,{scale})"
+    total = units.cast(dec) + micros.cast(dec) / F.lit(MICRO)
+    return total, F.sum(F.when(~exact, a)), F.count(F.when(exact, a))
+
+
 def money_sum(c: str | Column) -> Column:
     """Exact, order-independent sum of a double money column (NULL if none).
 
@@ -109,12 +120,7 @@ def money_sum(c: str | Column) -> Column:
     cost.
     """
     a = col_of(c)
-    exact = F.abs(a) < F.lit(EXACT_LIMIT)
-    whole = F.floor(a)
-    units = F.sum(F.when(exact, whole.cast("long")))
-    micros = F.sum(F.when(exact, F.round((a - whole) * F.lit(MICRO)).cast("long")))
-    total = units.cast("decimal(38,6)") + micros.cast("decimal(38,6)") / F.lit(MICRO)
-    huge = F.sum(F.when(~exact, a))
+    total, huge, _ = _exact_parts(a)
     return F.when(
         F.count(a) > 0, F.coalesce(total.cast("double"), F.lit(0.0)) + F.coalesce(huge, F.lit(0.0))
     )
@@ -126,7 +132,17 @@ def money_sum_where(cond: Column, c: str | Column) -> Column:
 
 
 def money_avg(c: str | Column) -> Column:
-    return F.avg(col_of(c).cast(MONEY_DECIMAL)).cast("double")
+    """Mean of a double money column from the exact total (NULL if none).
+
+    The exact total is divided as a decimal with 12 places, so the mean of
+    amounts with up to six decimals compares exactly against those amounts.
+    """
+    a = col_of(c)
+    total, huge, n_exact = _exact_parts(a, scale=12)
+    n = F.count(a)
+    plain = (total / n).cast("double")
+    with_huge = (F.coalesce(total.cast("double"), F.lit(0.0)) + huge) / n
+    return F.when(n > 0, F.when(n == n_exact, plain).otherwise(with_huge))
 
 
 def week_start(c: str | Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.columns import (
     MONEY_DECIMAL,
     default_currency,
+    money_avg,
     money_sum,
     money_sum_where,
     week_start,
@@ -127,7 +128,7 @@ def category_spend_stats(transactions: DataFrame) -> DataFrame:
     rows = transactions.where(F.col("amount").isNotNull()).select("category", "amount")
     stats = rows.groupBy("category").agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg(F.col("amount").cast(MONEY_DECIMAL)).cast("double").alias("mean"),
+        money_avg("amount").alias("mean"),
         F.stddev_samp("amount").alias("stddev"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),

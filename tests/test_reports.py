@@ -114,3 +114,20 @@ def test_money_sum_is_the_exact_decimal_sum(spark, amounts):
     present = [Decimal(str(float(a))) for a in amounts if a is not None]
     assert got[2] is None
     assert got.get(1) == (float(sum(present)) if present else None)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.decimals(min_value=-10**6, max_value=10**6, places=2, allow_nan=False, allow_infinity=False),
+                min_size=1, max_size=30))
+def test_money_avg_matches_the_exact_mean(spark, amounts):
+    from decimal import Decimal
+
+    from ledgerflow.functions.columns import money_avg
+
+    df = spark.createDataFrame([(float(a),) for a in amounts], "a double")
+    got = df.agg(money_avg("a").alias("m")).first().m
+    exact = sum(Decimal(str(float(a))) for a in amounts) / len(amounts)
+    assert abs(Decimal(got) - exact) <= Decimal("1e-9")
+    for a in amounts:
+        if Decimal(str(float(a))) == exact:
+            assert float(a) == got
