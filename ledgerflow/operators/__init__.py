@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame transformations: cleansing, listing, reports, history, quality, sketches, model."""

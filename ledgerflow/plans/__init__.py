@@ -1,0 +1 @@
+"""Multi-step jobs that write tables: landing, layers, refresh, merge, ad-hoc SQL."""

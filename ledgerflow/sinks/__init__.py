@@ -1,0 +1 @@
+"""Exports: CSV, JSON Lines, workbooks."""
