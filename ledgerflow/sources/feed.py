@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.config import checkpoint_dir
 from ledgerflow.functions.columns import json_type, strip_space
 
 # Parse schemas for page bodies: record ids only, or whole records as text.
@@ -88,13 +89,21 @@ def land_chosen_accounts(chosen: DataFrame) -> DataFrame:
     )
 
 
-def page_metadata(pages: DataFrame) -> DataFrame:
-    """Per kept page (the larger request id of a repeated page number)."""
-    parsed = pages.select(
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """One parse of each page body: object check, declared total, record ids."""
+    return pages.select(
         RUN, ACCOUNT, "page", "request_id", "status",
         is_json_object("body").alias("is_object"),
         F.from_json("body", ID_PAGE_SCHEMA).alias("_p"),
     )
+
+
+def page_metadata(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Per kept page (the larger request id of a repeated page number).
+
+    ``parsed`` may pass :func:`parse_pages` already computed for ``pages``.
+    """
+    parsed = parse_pages(pages) if parsed is None else parsed
     meta = parsed.select(
         RUN, ACCOUNT, "page",
         F.struct(
@@ -194,12 +203,21 @@ def kept_requests(pages: DataFrame, meta: DataFrame | None = None, verdicts: Dat
     )
 
 
-def assemble_transaction_pages(pages: DataFrame) -> DataFrame:
-    """Record ids of every fully fetched (run, account), by page and position."""
-    kept = kept_requests(pages)
-    ids = pages.join(kept, "request_id", "left_semi").select(
-        RUN, ACCOUNT, "page", F.from_json("body", ID_PAGE_SCHEMA).getField("results").alias("_r")
-    )
+def assemble_transaction_pages(pages: DataFrame, materialize: bool = True) -> DataFrame:
+    """Record ids of every fully fetched (run, account), by page and position.
+
+    Each page row is read and parsed once: the parse (object check, total,
+    record ids -- far smaller than the bodies) is materialized with a
+    reliable checkpoint, and both the walk and the output are derived from
+    it, so no body is shuffled or parsed twice.
+    """
+    parsed = parse_pages(pages)
+    if materialize:
+        checkpoint_dir(pages.sparkSession)
+        parsed = parsed.checkpoint(eager=True)
+    meta = page_metadata(pages, parsed)
+    kept = kept_requests(pages, meta)
+    ids = parsed.join(kept, "request_id", "left_semi").select(RUN, ACCOUNT, "page", F.col("_p.results").alias("_r"))
     return ids.select(RUN, ACCOUNT, "page", F.posexplode("_r").alias("position", "_rec")).select(
         RUN, ACCOUNT, F.col("page").cast("int").alias("page"), F.col("position").cast("int").alias("position"),
         F.col("_rec.id").alias("id"),

@@ -47,3 +47,9 @@ def test_pushed_filter_on_written_cleansed_table(spark, small):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(date,2024-01-05)" in text
     assert read_table(spark, small, "raw_transactions").count() > 0
+
+
+def test_page_assembly_reads_pages_once(spark, small):
+    df = jobs.assemble_transaction_pages(spark, small)
+    text = plan(df)
+    assert "FileScan" not in text and "from_json" not in text
