@@ -179,10 +179,12 @@ def land_raw_transactions(spark: SparkSession, store: TableStore, keys: DataFram
             return WriteResult("raw_transactions", False, store.row_count("raw_transactions"),
                                store.current_path("raw_transactions"))
         result = store.write_if_nonempty("raw_transactions", df)
+        failed = run_feed.verdicts.where(~F.col("ok")).count()
     finally:
         if own:
             run_feed.release()
-    log.info("raw_transactions for run %s: written=%s rows=%s", run, result.written, result.rows)
+    log.info("raw_transactions for run %s: written=%s rows=%s failed accounts=%s",
+             run, result.written, result.rows, failed)
     return result
 
 
