@@ -127,3 +127,21 @@ def fetch_transaction_pages(accounts: DataFrame, transport: Transport, **kwargs)
                 **kwargs)
     return _with_request_ids(raw, "account_id", with_page=True)
 
+
+
+def fetch_run(store, key_lists: DataFrame, transport: Transport, run: str, **kwargs) -> dict:
+    """Fetch one run end to end and land the two feed tables in ``store``.
+
+    The run's item keys drive one accounts request each; every account the
+    successful responses list drives its page walk.  Both results are
+    written once (``account_responses`` and ``transaction_pages``) before
+    anything reads them, so a retried stage never refetches.
+    """
+    from ledgerflow.sources import feed
+
+    keys = feed.source_keys(key_lists.where(F.col("run_started_at") == F.lit(run)))
+    responses = store.write("account_responses", fetch_account_responses(keys, transport, **kwargs))
+    landed = feed.land_accounts(keys, store.read("account_responses"))
+    accounts = landed.where(F.col("account_id").isNotNull()).select("run_started_at", "account_id").distinct()
+    pages = store.write("transaction_pages", fetch_transaction_pages(accounts, transport, **kwargs))
+    return {"account_responses": responses, "transaction_pages": pages}

@@ -75,3 +75,24 @@ def test_fetch_pages_follow_totals(spark, scratch):
                      "a-broken": False, "a-dry": False, "a-flaky": False}
     rows = feed.assemble_transaction_pages(pages)
     assert rows.where("account_id = 'a-big'").count() == 1001
+
+
+def test_fetch_run_lands_both_feed_tables(spark, scratch):
+    from ledgerflow.sources.fetch import fetch_run
+
+    key_lists = spark.createDataFrame([(1, RUN, " i1, bad-item, i1"), (2, "other", "i9")],
+                                      "list_id bigint, run_started_at string, item_ids string")
+    store = TableStore(spark, scratch)
+
+    def transport(resource, key, page):
+        # made-up feed for the test
+        if resource == "accounts":
+            if key == "bad-item":
+                return 500, "{}"
+            return 200, json.dumps({"total": 1, "results": [{"id": "acc-exact"}]})
+        return 200, json.dumps({"total": 2, "results": [{"id": f"{key}-{page}-0"}, {"id": f"{key}-{page}-1"}]})
+
+    written = fetch_run(store, key_lists, transport, RUN, parallelism=2)
+    assert written["account_responses"].rows == 2 and written["transaction_pages"].rows == 1
+    records = feed.assemble_transaction_pages(store.read("transaction_pages")).collect()
+    assert sorted(r.id for r in records) == ["acc-exact-1-0", "acc-exact-1-1"]
