@@ -260,3 +260,8 @@ SELECT a.week_start, a.account_id FROM active a
 WHERE NOT EXISTS (SELECT 1 FROM active b WHERE b.account_id = a.account_id
                   AND b.week_start = a.week_start + INTERVAL 7 DAY)
 """
+
+NEWEST_PER_ACCOUNT_SQL = f"""
+SELECT account_id, date, id, amount, description FROM transactions WHERE {_DATED}
+QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY date DESC, id ASC NULLS LAST) = 1
+"""

@@ -47,6 +47,7 @@ CASES = {
     "running_net": (jobs.running_net, on(history.RUNNING_NET_SQL)),
     "trailing_seven_day_spend": (jobs.trailing_seven_day_spend, on(history.TRAILING_SEVEN_DAY_SPEND_SQL)),
     "days_between_transactions": (jobs.days_between_transactions, on(history.DAYS_BETWEEN_TRANSACTIONS_SQL)),
+    "newest_per_account": (jobs.newest_per_account, on(history.NEWEST_PER_ACCOUNT_SQL)),
     "largest_debits_per_account": (jobs.largest_debits_per_account, on(history.LARGEST_DEBITS_PER_ACCOUNT_SQL)),
     "above_account_mean": (jobs.above_account_mean, on(history.ABOVE_ACCOUNT_MEAN_SQL)),
     "debits_near_credits": (jobs.debits_near_credits, on(history.DEBITS_NEAR_CREDITS_SQL)),
