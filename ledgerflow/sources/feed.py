@@ -7,10 +7,11 @@ body, requested_at)``.  Bodies are JSON objects
 The transaction page walk ("keep reading pages until the rows so far reach
 the declared total") is decided on per-page metadata only -- status,
 whether the body is an object, the declared total and the number of
-results -- with a running sum per (run, account).  Only the verdict (which
-request ids are kept) is joined back to the record-level rows, on the
-unique ``request_id``, so the busiest account's records are spread over
-all tasks instead of sitting in one window partition.
+results -- with a running sum per (run, account) computed in blocks of
+pages.  Only the verdict (which request ids are kept) is joined back to the
+record-level rows, on the unique ``request_id``, so the busiest account's
+records are spread over all tasks instead of sitting in one window
+partition.
 """
 
 from __future__ import annotations
