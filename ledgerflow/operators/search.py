@@ -107,11 +107,15 @@ def search_transactions(transactions: DataFrame, filters: TransactionFilter | No
 
 
 def recent_transactions(transactions: DataFrame, n: int = 50) -> DataFrame:
-    """The newest ``n`` rows: a top-k (sort next to the limit), not a full sort."""
+    """The newest ``n`` rows: a top-k (sort next to the limit), not a full sort.
+
+    Rows sharing the boundary date are taken in the listing's tie order, so
+    reruns return the same rows.
+    """
     return (
-        transactions.select("date", "description", "amount", "category")
-        .orderBy(F.col("date").desc_nulls_last())
+        transactions.orderBy(*_page_order())
         .limit(n)
+        .select("date", "description", "amount", "category")
     )
 
 
@@ -214,3 +218,10 @@ SELECT date, description,
        category, type, status
 FROM s
 """
+
+RECENT_TRANSACTIONS_SQL = """
+SELECT date, description, amount, category FROM transactions
+ORDER BY date DESC NULLS LAST, id ASC NULLS LAST, description ASC NULLS LAST, amount ASC NULLS LAST,
+         account_id ASC NULLS LAST
+LIMIT 50
+"""

@@ -24,6 +24,7 @@ CASES = {
     "quarantine_unparsable_rows": (jobs.quarantine_unparsable_rows, cleanse.QUARANTINE_SQL),
     "search_transactions": (jobs.search_transactions, on(search.SEARCH_SQL)),
     "page_summary": (jobs.page_summary, on(search.PAGE_SUMMARY_SQL)),
+    "recent_transactions": (jobs.recent_transactions, on(search.RECENT_TRANSACTIONS_SQL)),
     "paginate_transactions": (jobs.paginate_transactions, on(search.PAGINATE_FIRST_PAGE_SQL)),
     "statement_view": (jobs.statement_view, on(search.STATEMENT_VIEW_SQL)),
     "export_transactions_csv": (jobs.export_transactions_csv, on(export.EXPORT_TRANSACTIONS_CSV_SQL)),
