@@ -58,3 +58,14 @@ def sample_transactions(transactions: DataFrame, fraction: float = 0.01, seed: i
     return transactions.sample(withReplacement=False, fraction=fraction, seed=seed).select(
         "id", "account_id", "date", "amount", "category", "type"
     )
+
+
+# Reference SQL (DuckDB): the exact counts this job returns, same tie order.
+APPROX_TOP_MERCHANTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, merchant.name) AS INTEGER) AS rank,
+       merchant.name AS merchant_name, count(*) AS transactions
+FROM transactions WHERE merchant.name IS NOT NULL
+GROUP BY merchant.name
+ORDER BY rank
+LIMIT 20
+"""

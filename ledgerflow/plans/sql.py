@@ -82,3 +82,13 @@ TRANSACTIONS_WITH_ACCOUNT_NAME_EXAMPLE = """
 SELECT t.date, t.description, t.amount, t.category, a.name AS account_name
 FROM {transactions} t JOIN {accounts} a ON t.account_id = a.id
 """
+
+# Reference SQL (DuckDB, after the cleansed common table expressions): the
+# CSV export of TRANSACTIONS_WITH_ACCOUNT_NAME_EXAMPLE, read back as text.
+EXPORT_QUERY_CSV_SQL = r"""
+SELECT strftime(t.date, '%Y-%m-%d') AS date, t.description,
+       regexp_replace(regexp_replace(CAST(CAST(t.amount AS DECIMAL(38,10)) AS VARCHAR), '0+$', ''), '\.$', '')
+         AS amount,
+       t.category, a.name AS account_name
+FROM transactions t JOIN accounts a ON t.account_id = a.id
+"""

@@ -12,8 +12,9 @@ import pytest
 from compare import diff
 
 from ledgerflow import jobs
-from ledgerflow.operators import accounts, cleanse, history, quality, reports, search
+from ledgerflow.operators import accounts, approx, cleanse, history, quality, reports, search
 from ledgerflow.plans import landing, refresh
+from ledgerflow.plans import sql as sql_plan
 from ledgerflow.sinks import export
 from ledgerflow.sources import feed
 from ledgerflow.streaming import pages as streams
@@ -49,6 +50,8 @@ CASES = {
     "trailing_seven_day_spend": (jobs.trailing_seven_day_spend, on(history.TRAILING_SEVEN_DAY_SPEND_SQL)),
     "days_between_transactions": (jobs.days_between_transactions, on(history.DAYS_BETWEEN_TRANSACTIONS_SQL)),
     "newest_per_account": (jobs.newest_per_account, on(history.NEWEST_PER_ACCOUNT_SQL)),
+    "approx_top_merchants": (jobs.approx_top_merchants, on(approx.APPROX_TOP_MERCHANTS_SQL)),
+    "export_query_csv": (jobs.export_query_csv, on(sql_plan.EXPORT_QUERY_CSV_SQL)),
     "largest_debits_per_account": (jobs.largest_debits_per_account, on(history.LARGEST_DEBITS_PER_ACCOUNT_SQL)),
     "above_account_mean": (jobs.above_account_mean, on(history.ABOVE_ACCOUNT_MEAN_SQL)),
     "debits_near_credits": (jobs.debits_near_credits, on(history.DEBITS_NEAR_CREDITS_SQL)),
