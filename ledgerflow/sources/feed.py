@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from ledgerflow.config import checkpoint_dir
 from ledgerflow.functions.columns import json_type, strip_space
 
-# Parse schemas for page bodies: record ids only, or whole records as text.
-ID_PAGE_SCHEMA = "total double, results array<struct<id: string>>"
+# Parse schema for page bodies: the declared total and each result element
+# as JSON text.  Elements stay text (not structs) so one element that is not
+# an object cannot void the whole array.
 RECORD_PAGE_SCHEMA = "total double, results array<string>"
+ID_PAGE_SCHEMA = RECORD_PAGE_SCHEMA
 RUN, ACCOUNT, ITEM = "run_started_at", "account_id", "item_id"
 
 
@@ -221,7 +223,7 @@ def assemble_transaction_pages(pages: DataFrame, materialize: bool = True) -> Da
     ids = parsed.join(kept, "request_id", "left_semi").select(RUN, ACCOUNT, "page", F.col("_p.results").alias("_r"))
     return ids.select(RUN, ACCOUNT, "page", F.posexplode("_r").alias("position", "_rec")).select(
         RUN, ACCOUNT, F.col("page").cast("int").alias("page"), F.col("position").cast("int").alias("position"),
-        F.col("_rec.id").alias("id"),
+        F.get_json_object("_rec", "$.id").alias("id"),
     )
 
 

@@ -152,3 +152,11 @@ def test_walk_is_the_same_for_any_block_size(spark):
     for block in (1, 2, 1024):
         got = {r.account_id: (r.ok, r.stop_page) for r in feed.walk_pages(df, block=block).collect()}
         assert got == {"a": (True, 3), "b": (False, None)}
+
+
+def test_non_object_elements_do_not_void_a_page(spark):
+    text = json.dumps({"total": 4, "results": [{"id": "x1"}, 7, "s", {"id": "x2"}]})
+    df = pages_df(spark, [(1, "a", 1, 200, text)])
+    got = [(r.position, r.id) for r in feed.assemble_transaction_pages(df).collect()]
+    assert sorted(got, key=str) == sorted([(0, "x1"), (1, None), (2, None), (3, "x2")], key=str)
+    assert feed.fetch_completeness(df).first().outcome == "complete"
