@@ -29,3 +29,10 @@ def test_sized_conf_scales_and_caps():
     big = sized_conf(100 * 10**12)
     assert int(big["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
     assert big["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_every_job_explains_itself():
+    import ledgerflow.jobs as jobs
+
+    missing = [name for name in job_names() if not (getattr(jobs, name).__doc__ or "").strip()]
+    assert missing == []
