@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import exact_dedup, mixing, near_dedup, sharding, tokenise, toxicity
+from ledgerflow.llm import (
+    exact_dedup, fingerprints, licences, mixing, near_dedup, quality, sharding, tokenise, toxicity,
+)
+from ledgerflow.llm import languages as identify
 from ledgerflow.sources.tables import read_table
 
 SHARDS = 40
@@ -65,3 +68,38 @@ def toxicity_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected severity of toxic wording in each document."""
     docs = documents(spark, tables_dir)
     return toxicity.grade_toxicity(docs, toxicity.fit_severity(docs, read_table(spark, tables_dir, "labels")))
+
+
+def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in each document."""
+    found = licences.find_licences(documents(spark, tables_dir), licences.PHRASES | licences.TEMPLATES)
+    phrases = F.filter("matches", lambda match: match["label"].isin(list(licences.PHRASES)))
+    joined = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda match: match["label"]))), ",")
+    # Share of the words that belong to the longest wording found.
+    longest = F.array_max(F.transform("matches", lambda match: match["n_words"]))
+    return found.select("doc_id", "n_words", "matches", phrases.alias("base")).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min(F.transform("base", lambda match: match["first_word"])).alias("first_word"),
+        F.array_max(F.transform("base", lambda match: match["first_word"])).alias("last_word"),
+        joined("base").alias("base_labels"), joined("matches").alias("labels"),
+        F.coalesce(longest / F.col("n_words"), F.lit(0.0)).alias("score"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of the labelled ones."""
+    docs = documents(spark, tables_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    languages, model = identify.fit_languages(docs.where(~held_out))
+    return identify.identify_languages(docs, languages, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each document, and how they change with an edit."""
+    return fingerprints.compare_with_edits(documents(spark, tables_dir))
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of each document under a model of the documents labelled as good."""
+    trusted = read_table(spark, tables_dir, "labels").where("quality = 1")
+    return quality.judge_quality(documents(spark, tables_dir), trusted)
