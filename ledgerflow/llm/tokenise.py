@@ -32,7 +32,7 @@ SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _NORMAL, _BYTE, _BPE = 1, 6, 2
 # Words remembered by a worker, and the longest of them.
-REMEMBERED, LONGEST_WORD = 1_000_000, 24
+REMEMBERED, LONGEST_WORD = 300_000, 24
 _NEVER = float("inf")
 # From this many spaces on, pieces depend on the whole run: models have pieces for runs of spaces
 # that were not found by merging, and their order makes no weights for pairs.
