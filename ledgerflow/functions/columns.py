@@ -7,7 +7,7 @@ Spark SQL lacks and is therefore an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
-import re
+import string
 import unicodedata
 
 import pandas as pd
@@ -25,10 +25,9 @@ DEFAULT_CURRENCY = "BRL"
 CURRENCY_SYMBOLS = {"BRL": "R$", "USD": "US$", "EUR": "€"}
 NO_BREAK_SPACE = " "
 
-# Decimal type for money in running sums and averages over small, already
-# aggregated data: exact, order-independent, and with 22 integer digits no
-# realistic amount overflows (which would raise under ANSI mode).
-MONEY_DECIMAL = "decimal(28,6)"
+# Decimal type for sums and averages of money: exact and order-independent, for totals
+# below 10^26 and amounts with up to 12 decimals.
+MONEY_DECIMAL = "decimal(38,12)"
 
 
 def col_of(c: str | Column) -> Column:
@@ -74,16 +73,37 @@ def parse_date(c: str | Column) -> Column:
     )
 
 
-_CAPITAL = re.compile(r"(?<!^)([A-Z])")
-
-
 def snake_case(name: str) -> str:
     """'currencyCode' -> 'currency_code'; 'providerID' -> 'provider_i_d'.
 
-    An underscore goes before every ASCII capital that is not the first
-    character, then the name is lower-cased.
+    Every ASCII capital after the first character gets an underscore in front.
+    """
+    spelled = name[:1]
+    for letter in name[1:]:
+        spelled += f"_{letter}" if letter in string.ascii_uppercase else letter
+    return spelled.lower()
+
+
+def plain_number(c: str | Column) -> Column:
+    """A number's shortest text, written without exponent ('12345678.9', '0.0001', '12').
+
+    Spark writes large and small doubles as '1.23456789E7'; here the point is
+    moved instead, so no digit is lost whatever the size.
     """
-    return _CAPITAL.sub(r"_\1", name).lower()
+    text = col_of(c).cast("string")
+    sign = F.when(text.startswith("-") & text.rlike("^[^E]*[1-9]"), F.lit("-")).otherwise(F.lit(""))
+    whole = F.regexp_extract(text, r"^-?(\d+)", 1)
+    rest = F.regexp_replace(F.regexp_extract(text, r"\.(\d+)", 1), "0+$", "")
+    digits = F.concat(whole, rest)
+    point = F.length(whole) + F.regexp_extract(text, r"E([+-]?\d+)$", 1).try_cast("int")
+    moved = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= F.length(digits), F.rpad(digits, point, "0"))
+        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits))))
+    )
+    plain = F.when(rest == "", whole).otherwise(F.concat(whole, F.lit("."), rest))
+    number = F.concat(sign, F.when(text.contains("E"), moved).otherwise(plain))
+    return F.when(text.rlike(r"^-?\d"), number).otherwise(text)
 
 
 def default_currency(c: str | Column) -> Column:
@@ -92,38 +112,9 @@ def default_currency(c: str | Column) -> Column:
     return F.when(code.isNull() | (code == ""), F.lit(DEFAULT_CURRENCY)).otherwise(code)
 
 
-# Amounts are summed exactly in micro-units; beyond this magnitude a double
-# carries no cents at all, so such values are summed as doubles instead.
-EXACT_LIMIT = 1e15
-MICRO = 1_000_000
-
-
-def _exact_parts(a: Column, scale: int = 6) -> tuple[Column, Column, Column]:
-    """(exact decimal total, huge-value double total, count of exact values)."""
-    exact = F.abs(a) < F.lit(EXACT_LIMIT)
-    whole = F.floor(a)
-    units = F.sum(F.when(exact, whole.cast("long")))
-    micros = F.sum(F.when(exact, F.round((a - whole) * F.lit(MICRO)).cast("long")))
-    dec = f"decimal(38,{scale})"
-    total = units.cast(dec) + micros.cast(dec) / F.lit(MICRO)
-    return total, F.sum(F.when(~exact, a)), F.count(F.when(exact, a))
-
-
 def money_sum(c: str | Column) -> Column:
-    """Exact, order-independent sum of a double money column (NULL if none).
-
-    Each amount is split into whole units and micro-units, both summed as
-    plain longs (fast, combinable map-side, no realistic overflow), and the
-    two totals are joined once per group as a decimal.  The result is the
-    exactly rounded sum of the amounts' decimal values, whatever the order in
-    which partial sums meet -- the same as a decimal sum, at about half the
-    cost.
-    """
-    a = col_of(c)
-    total, huge, _ = _exact_parts(a)
-    return F.when(
-        F.count(a) > 0, F.coalesce(total.cast("double"), F.lit(0.0)) + F.coalesce(huge, F.lit(0.0))
-    )
+    """Exact, order-independent sum of a double money column (NULL if none)."""
+    return F.sum(col_of(c).cast(MONEY_DECIMAL)).cast("double")
 
 
 def money_sum_where(cond: Column, c: str | Column) -> Column:
@@ -134,15 +125,11 @@ def money_sum_where(cond: Column, c: str | Column) -> Column:
 def money_avg(c: str | Column) -> Column:
     """Mean of a double money column from the exact total (NULL if none).
 
-    The exact total is divided as a decimal with 12 places, so the mean of
-    amounts with up to six decimals compares exactly against those amounts.
+    The total is divided as a decimal, so the mean of equal amounts is that
+    amount.
     """
     a = col_of(c)
-    total, huge, n_exact = _exact_parts(a, scale=12)
-    n = F.count(a)
-    plain = (total / n).cast("double")
-    with_huge = (F.coalesce(total.cast("double"), F.lit(0.0)) + huge) / n
-    return F.when(n > 0, F.when(n == n_exact, plain).otherwise(with_huge))
+    return (F.sum(a.cast(MONEY_DECIMAL)) / F.when(F.count(a) > 0, F.count(a))).cast("double")
 
 
 def week_start(c: str | Column) -> Column:
@@ -168,7 +155,7 @@ def format_money(amount: str | Column, currency: str | Column) -> Column:
     symbol = F.coalesce(
         *[F.when(cur == F.lit(code), F.lit(sym)) for code, sym in CURRENCY_SYMBOLS.items()], cur
     )
-    rounded = F.round(F.abs(a).cast("decimal(38,10)"), 2)
+    rounded = F.round(F.abs(a).cast(MONEY_DECIMAL), 2)
     digits = F.translate(F.format_number(rounded, 2), ",.", ".,")
     sign = F.when(a < 0, F.lit("-")).otherwise(F.lit(""))
     return F.when(a.isNotNull(), F.concat(sign, symbol, F.lit(NO_BREAK_SPACE), digits))

@@ -40,10 +40,11 @@ def accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleanse.cleanse_accounts(read_table(spark, tables_dir, "raw_accounts"))
 
 
-def search_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def search_transactions(spark: SparkSession, tables_dir: str,
+                        filters: search.TransactionFilter = SEARCH_FILTER) -> DataFrame:
     """Food debits from 5 to 20 January 2024, newest first; the date bounds also prune the raw scan."""
-    raw = read_table(spark, tables_dir, "raw_transactions").where(search.raw_date_prefilter(SEARCH_FILTER))
-    return search.search_transactions(cleanse.cleanse_transactions(raw), SEARCH_FILTER)
+    raw = read_table(spark, tables_dir, "raw_transactions").where(search.raw_date_prefilter(filters))
+    return search.search_transactions(cleanse.cleanse_transactions(raw), filters)
 
 
 def recent_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,7 +262,8 @@ def approx_top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible 1% Bernoulli sample of the transactions."""
-    return approx.sample_transactions(transactions(spark, tables_dir), fraction=0.01, seed=42)
+    chosen = approx.sample_rows(read_table(spark, tables_dir, "raw_transactions"), fraction=0.01, seed=42)
+    return cleanse.cleanse_transactions(chosen).select("id", "account_id", "date", "amount", "category", "type")
 
 
 def categorize_uncategorized(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -379,25 +381,28 @@ LISTING_JSON_SCHEMA = (
 )
 
 
-def export_transactions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_transactions_csv(spark: SparkSession, tables_dir: str,
+                            filters: search.TransactionFilter = SEARCH_FILTER) -> DataFrame:
     """Export the filtered listing as CSV and return the folder read back."""
-    listing = search.search_transactions(transactions(spark, tables_dir), SEARCH_FILTER)
+    listing = search.search_transactions(transactions(spark, tables_dir), filters)
     path = fresh_dir(spark, "exports/transactions_csv")
     export.write_csv(listing, path)
     return export.read_csv_text(spark, path, listing.columns)
 
 
-def export_transactions_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_transactions_json(spark: SparkSession, tables_dir: str,
+                             filters: search.TransactionFilter = SEARCH_FILTER) -> DataFrame:
     """Export the filtered listing as JSON Lines and return it read back."""
-    listing = search.search_transactions(transactions(spark, tables_dir), SEARCH_FILTER)
+    listing = search.search_transactions(transactions(spark, tables_dir), filters)
     path = fresh_dir(spark, "exports/transactions_json")
     export.write_json_lines(listing, path)
     return export.read_json_lines(spark, path, LISTING_JSON_SCHEMA)
 
 
-def export_transactions_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_transactions_workbook(spark: SparkSession, tables_dir: str,
+                                 filters: search.TransactionFilter = SEARCH_FILTER) -> DataFrame:
     """Export the filtered listing as workbooks; one row per workbook written."""
-    listing = search.search_transactions(transactions(spark, tables_dir), SEARCH_FILTER)
+    listing = search.search_transactions(transactions(spark, tables_dir), filters)
     path = fresh_dir(spark, "exports/transactions_xlsx")
     export.export(listing, path, "xlsx")
     books = spark.read.parquet(path)
@@ -449,16 +454,17 @@ def register_cleansed_views(spark: SparkSession, tables_dir: str) -> None:
     register_views(spark, transactions(spark, tables_dir), accounts(spark, tables_dir))
 
 
-def adhoc_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The net-spend-per-category example, run as a user's ad-hoc SQL."""
+def adhoc_sql(spark: SparkSession, tables_dir: str, text: str = sql_plan.SPENDING_BY_CATEGORY_EXAMPLE) -> DataFrame:
+    """A user's SQL over the views; by default the net spend of each category."""
     register_cleansed_views(spark, tables_dir)
-    return sql_plan.adhoc_sql(spark, sql_plan.SPENDING_BY_CATEGORY_EXAMPLE)
+    return sql_plan.adhoc_sql(spark, text)
 
 
-def export_query_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_query_csv(spark: SparkSession, tables_dir: str,
+                     text: str = sql_plan.TRANSACTIONS_WITH_ACCOUNT_NAME_EXAMPLE) -> DataFrame:
     """A user's ad-hoc query exported as CSV, read back as text."""
     register_cleansed_views(spark, tables_dir)
-    result = sql_plan.adhoc_sql(spark, sql_plan.TRANSACTIONS_WITH_ACCOUNT_NAME_EXAMPLE)
+    result = sql_plan.adhoc_sql(spark, text)
     path = fresh_dir(spark, "exports/query_csv")
     if not export.write_csv(result, path, skip_empty=True):
         return literal_rows(spark, [], ", ".join(f"`{c}` string" for c in result.columns))
@@ -476,22 +482,25 @@ def _page_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.page_stream(spark, path, schema)
 
 
+def _stream_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """One folder for each source and stream, so a later call goes on where the last one stopped."""
+    return f"{warehouse_for(spark, tables_dir)}/streams/{name}"
+
+
 def stream_latest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the pages and upsert the newest version of every transaction."""
+    """Stream the pages and keep the newest version of every transaction."""
     return streams.latest_transactions(
-        spark, warehouse(spark, tables_dir), _page_stream(spark, tables_dir), fresh_dir(spark, "streams/latest")
-    )
+        spark, _page_stream(spark, tables_dir), _stream_folder(spark, tables_dir, "latest"))
 
 
 def stream_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the pages into per-(run, category) record counts and totals."""
     return streams.category_totals(
-        spark, warehouse(spark, tables_dir), _page_stream(spark, tables_dir), fresh_dir(spark, "streams/totals")
-    )
+        spark, warehouse(spark, tables_dir), _page_stream(spark, tables_dir),
+        _stream_folder(spark, tables_dir, "totals"))
 
 
 def stream_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the pages and keep when each transaction id was first fetched."""
     return streams.first_seen(
-        spark, warehouse(spark, tables_dir), _page_stream(spark, tables_dir), fresh_dir(spark, "streams/first")
-    )
+        spark, _page_stream(spark, tables_dir), _stream_folder(spark, tables_dir, "first"))

@@ -53,11 +53,14 @@ def approx_top_merchants(transactions: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "merchant_name", "transactions")
 
 
-def sample_transactions(transactions: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with ``fraction``."""
-    return transactions.sample(withReplacement=False, fraction=fraction, seed=seed).select(
-        "id", "account_id", "date", "amount", "category", "type"
-    )
+def sample_rows(table: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Rows of a Parquet scan, each kept independently with chance ``fraction``.
+
+    The choice hashes the row's file name and place in the file, so it is the
+    same however files are split into tasks.
+    """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return table.where(F.pmod(place, F.lit(1_000_000)) < fraction * 1_000_000)
 
 
 # Reference SQL (DuckDB): the exact counts this job returns, same tie order.

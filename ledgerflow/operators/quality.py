@@ -49,6 +49,8 @@ def column_profile(table: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_c"))), F.lit(0)).alias("nulls"),
         F.count("value").alias("distinct_values"),
     )
+    listed = table.sparkSession.range(1).select(F.explode(F.lit(names)).alias("column_name"))
+    profile = listed.join(profile, "column_name", "left").fillna(0)
     position = F.create_map(*[x for n, i in order.items() for x in (F.lit(n), F.lit(i))])
     return profile.select(
         "column_name",

@@ -2,7 +2,7 @@
 
 The fetched records are first *landed* once as JSON Lines in a fresh folder
 under the work root: each line wraps one record with the key it was asked
-for, ``{"a": <asked key>, "r": <record as sent>}``.  The raw table is then
+for and its money field as text, ``{"a": <asked key>, "m": <money>, "r": <record as sent>}``.  The raw table is then
 read from that landed copy with Spark's JSON schema inference, which merges
 the fields of all records (a field missing from a record is NULL, nested
 objects stay structs, a field seen both as number and text becomes text
@@ -40,36 +40,39 @@ def latest_run(key_lists: DataFrame) -> str | None:
     return key_lists.agg(F.max("run_started_at")).first()[0]
 
 
-def _wrap(asked: str, record: str):
+def _wrap(asked: str, record: str, money: str):
     """'{"a": <asked>, "r": <record>}' built as text around the record as sent."""
-    head = F.regexp_replace(F.to_json(F.struct(F.col(asked).alias("a"))), r"\}$", "")
+    head = F.regexp_replace(F.to_json(F.struct(F.col(asked).alias("a"), feed.record_amount_text(record, money).alias("m"))), r"\}$", "")
     return F.concat(head, F.lit(',"r":'), F.col(record), F.lit("}"))
 
 
-def land_records(spark: SparkSession, records: DataFrame, asked: str, purpose: str) -> str:
+def land_records(spark: SparkSession, records: DataFrame, asked: str, money: str, purpose: str) -> str:
     """Write ``(asked, record)`` rows as wrapped JSON Lines; return the folder."""
     path = fresh_dir(spark, f"landing/{purpose}")
     (
         records.where(F.col("record").startswith("{"))
-        .select(_wrap(asked, "record").alias("value"))
+        .select(_wrap(asked, "record", money).alias("value"))
         .write.mode("errorifexists")
         .text(path)
     )
     return path
 
 
-def _as_text_fields(schema: StructType, text_fields: set[str]) -> StructType:
+def _as_text_field(schema: StructType, money: str) -> StructType:
     record = schema["r"].dataType
-    fields = [StructField(f.name, StringType() if f.name in text_fields else f.dataType, True) for f in record.fields]
-    return StructType([StructField("a", StringType(), True), StructField("r", StructType(fields), True)])
+    fields = [StructField(f.name, StringType() if f.name == money else f.dataType, True) for f in record.fields]
+    return StructType([StructField("a", StringType()), StructField("m", StringType()), StructField("r", StructType(fields), True)])
 
 
-def read_landed(spark: SparkSession, path: str, text_fields: set[str]) -> DataFrame | None:
-    """Read landed records with the merged schema; ``text_fields`` stay text."""
+def read_landed(spark: SparkSession, path: str, money: str) -> DataFrame | None:
+    """Read landed records with the merged schema; the field ``money`` is text, numbers in it without exponent."""
     inferred = spark.read.json(path).schema
     if "r" not in inferred.fieldNames() or not isinstance(inferred["r"].dataType, StructType):
         return None
-    return spark.read.schema(_as_text_fields(inferred, text_fields)).json(path)
+    landed = spark.read.schema(_as_text_field(inferred, money)).json(path)
+    if money in landed.schema["r"].dataType.fieldNames():
+        landed = landed.withColumn("r", F.col("r").withField(money, F.col("m")))
+    return landed
 
 
 @dataclass
@@ -120,8 +123,8 @@ class RunFeed:
 
 def raw_accounts_frame(spark: SparkSession, run_feed: RunFeed) -> DataFrame | None:
     """The raw accounts rows of the run (None when the run landed nothing)."""
-    path = land_records(spark, run_feed.landed_accounts(), "item_id", "accounts")
-    df = read_landed(spark, path, {"balance"})
+    path = land_records(spark, run_feed.landed_accounts(), "item_id", "balance", "accounts")
+    df = read_landed(spark, path, "balance")
     if df is None:
         return None
     names = df.schema["r"].dataType.fieldNames()
@@ -136,8 +139,8 @@ def raw_transactions_frame(spark: SparkSession, run_feed: RunFeed) -> DataFrame
     account listed twice is fetched once.  ``accountId`` is the account that
     was asked for, whatever the record says.
     """
-    path = land_records(spark, run_feed.records(), "account_id", "transactions")
-    df = read_landed(spark, path, {"amount"})
+    path = land_records(spark, run_feed.records(), "account_id", "amount", "transactions")
+    df = read_landed(spark, path, "amount")
     if df is None:
         return None
     names = sorted(set(df.schema["r"].dataType.fieldNames()) | {"accountId"})

@@ -20,7 +20,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.columns import parse_amount, parse_date
+from ledgerflow.functions.columns import parse_date
 from ledgerflow.operators.cleanse import cleanse_accounts, cleanse_transactions
 from ledgerflow.plans.landing import RunFeed, land_raw_accounts, land_raw_transactions, latest_run
 from ledgerflow.sources import feed
@@ -102,7 +102,7 @@ def _refresh(spark: SparkSession, store: TableStore, keys: DataFrame, responses:
 
 # Fields read from each fetched record for the merged table.
 RECORD_FIELDS_SCHEMA = (
-    "id string, date string, amount string, description string, category string, type string, "
+    "id string, date string, description string, category string, type string, "
     "status string, currencyCode string, operationType string"
 )
 MERGED_COLUMNS = [
@@ -127,7 +127,7 @@ def fetched_versions(keys: DataFrame, responses: DataFrame, pages: DataFrame) ->
     records = feed.assembled_records(pages).join(listed, ["run_started_at", "account_id"], "left_semi")
     rec = F.from_json("record", RECORD_FIELDS_SCHEMA)
     return records.select(
-        "run_started_at", "page", "position", "account_id", rec.alias("_r")
+        "run_started_at", "page", "position", "account_id", rec.alias("_r"), feed.record_amount("record").alias("amount")
     ).select(
         "run_started_at",
         "page",
@@ -135,7 +135,7 @@ def fetched_versions(keys: DataFrame, responses: DataFrame, pages: DataFrame) ->
         F.col("_r.id").alias("id"),
         "account_id",
         parse_date(F.col("_r.date")).alias("date"),
-        parse_amount(F.col("_r.amount")).alias("amount"),
+        "amount",
         F.col("_r.description").alias("description"),
         F.col("_r.category").alias("category"),
         F.col("_r.type").alias("type"),
@@ -162,14 +162,13 @@ def merge_newest(target: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def upsert_fetched_transactions(spark: SparkSession, store: TableStore, keys: DataFrame, responses: DataFrame,
-                                pages: DataFrame, initial_target: DataFrame) -> DataFrame:
-    """Merge all runs into the ``merged_transactions`` table and return it.
+                                pages: DataFrame, target: DataFrame) -> DataFrame:
+    """Merge all runs into ``target`` (the cleansed transactions) and publish the result.
 
-    The target is the table's current version, or ``initial_target`` (the
-    cleansed transactions) the first time.  Rerunning with the same runs
-    publishes the same rows.
+    Every call starts from the target as it is now and from all recorded runs,
+    so rows that reach either side between two calls appear, and a rerun
+    without changes publishes the same rows.
     """
-    target = store.read("merged_transactions") if store.exists("merged_transactions") else initial_target
     merged = merge_newest(target, fetched_versions(keys, responses, pages))
     result = store.write("merged_transactions", merged)
     log.info("merged_transactions: %s rows", result.rows)

@@ -34,6 +34,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from ledgerflow.functions.columns import plain_number
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -48,13 +50,6 @@ ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 SHEET_DATA_ROWS = 1_048_575
 
 
-def plain_number(c: Column) -> Column:
-    """Decimal text without exponent that reads back as the same number."""
-    text = c.try_cast("decimal(38,10)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(text, "0+$", ""), r"\.$", "")
-    return F.when(text.contains("."), trimmed).otherwise(text)
-
-
 def as_text(df: DataFrame, name: str) -> Column:
     """One column rendered as export text (NULL stays NULL)."""
     dtype = df.schema[name].dataType

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.config import checkpoint_dir
-from ledgerflow.functions.columns import json_type, strip_space
+from ledgerflow.functions.columns import json_type, parse_amount, plain_number, strip_space
 
 # Parse schema for page bodies: the declared total and each result element
 # as JSON text.  Elements stay text (not structs) so one element that is not
@@ -30,6 +30,24 @@ ID_PAGE_SCHEMA = RECORD_PAGE_SCHEMA
 RUN, ACCOUNT, ITEM = "run_started_at", "account_id", "item_id"
 
 
+def record_amount(record: str | Column, field: str = "amount") -> Column:
+    """A record's money field: a JSON number as that number, text as :func:`parse_amount` reads it."""
+    record = F.col(record) if isinstance(record, str) else record
+    return F.coalesce(_json_number(record, field), parse_amount(F.get_json_object(record, f"$.{field}")))
+
+
+def _json_number(record: Column, field: str) -> Column:
+    number = F.from_json(record, f"`{field}` double").getField(field)
+    return F.when(F.abs(number) < float("inf"), number)  # the texts "NaN" and "Infinity" also parse as doubles
+
+
+def record_amount_text(record: str | Column, field: str = "amount") -> Column:
+    """A record's money field as sent: a JSON number written without exponent, or the text."""
+    record = F.col(record) if isinstance(record, str) else record
+    text, number = F.get_json_object(record, f"$.{field}"), _json_number(record, field)
+    return F.when(number.isNotNull() & text.contains("E"), plain_number(number)).otherwise(text)
+
+
 def is_json_object(body: str | Column) -> Column:
     """True when the text is a well-formed JSON object."""
     c = F.col(body) if isinstance(body, str) else body
@@ -251,7 +269,7 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
     summary = parsed.groupBy(RUN, ACCOUNT).agg(
         F.count(F.lit(1)).alias("pages"),
         F.count(F.when(F.col("status") != 200, 1)).alias("failed_pages"),
-        F.coalesce(F.sum(F.when(ok, F.coalesce(F.size("_p.results"), F.lit(0)))), F.lit(0)).alias("rows_fetched"),
+        F.coalesce(F.sum(F.when(ok, F.greatest(F.size("_p.results"), F.lit(0)))), F.lit(0)).alias("rows_fetched"),
         F.max(F.when(ok & F.col("_p.total").isNotNull(), F.struct("page", F.col("_p.total").alias("t"))))
         .getField("t").cast("bigint").alias("declared_total"),
     )
@@ -317,8 +335,8 @@ def record_field_profile(pages: DataFrame) -> DataFrame:
     """
     ok = pages.where(F.col("status") == 200)
     records = ok.select(
-        RUN, F.explode(F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>")).alias("rec")
-    ).where(F.schema_of_variant("rec").startswith("OBJECT"))
+        RUN, F.explode(F.from_json("body", RECORD_PAGE_SCHEMA).getField("results")).alias("text")
+    ).select(RUN, F.try_parse_json("text").alias("rec")).where(F.schema_of_variant("rec").startswith("OBJECT"))
     fields = records.select(
         RUN, F.explode(F.try_variant_get("rec", "$", "map<string,variant>")).alias("field", "value")
     )

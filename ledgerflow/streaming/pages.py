@@ -9,10 +9,9 @@ The page table (or a folder new page files land in) is read with
 * ``category_totals`` maintains counts and sums per (run, category) in
                   Spark's checkpointed state store.
 
-Upserts are merges of the batch's best record per id into the current
-table version with ``max``/``min`` over a struct: the merge is idempotent,
-so a batch replayed after a failure (at-least-once ``foreachBatch``) leaves
-the same table, and progress lives in the stream's checkpoint folder.
+Each batch appends its best record per id, and reading picks the best of
+them, so progress and results survive a stop and old pages are never read
+again.
 No watermark is set on transaction dates: banks post old transactions late,
 and those still update their id.
 """
@@ -23,16 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.functions.columns import MONEY_DECIMAL, parse_amount, parse_date
-from ledgerflow.sources.feed import RECORD_PAGE_SCHEMA
+from ledgerflow.functions.columns import MONEY_DECIMAL, parse_date
+from ledgerflow.sources.feed import RECORD_PAGE_SCHEMA, record_amount
 from ledgerflow.sources.tables import TableStore
 
-RECORD_SCHEMA = "id string, date string, amount string, category string, type string, status string"
+RECORD_SCHEMA = "id string, date string, category string, type string, status string"
 LATEST_COLUMNS = ["id", "account_id", "date", "amount", "category", "type", "status", "run_started_at",
                   "requested_at"]
 
 
-def page_stream(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int = 1,
+def page_stream(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int = 1000,
                 file_filter: str | None = None) -> DataFrame:
     """Stream the Parquet page files landing in ``folder``.
 
@@ -58,12 +57,12 @@ def page_records(pages: DataFrame) -> DataFrame:
     )
     rec = F.from_json("record", RECORD_SCHEMA)
     return exploded.select(
-        "run_started_at", "account_id", "request_id", "requested_at", "position", rec.alias("_r")
+        "run_started_at", "account_id", "request_id", "requested_at", "position", rec.alias("_r"), record_amount("record").alias("amount")
     ).select(
         F.col("_r.id").alias("id"),
         "account_id",
         parse_date(F.col("_r.date")).alias("date"),
-        parse_amount(F.col("_r.amount")).alias("amount"),
+        "amount",
         F.col("_r.category").alias("category"),
         F.col("_r.type").alias("type"),
         F.col("_r.status").alias("status"),
@@ -80,37 +79,6 @@ def _best_per_id(records: DataFrame, pick) -> DataFrame:
     return records.where(F.col("id").isNotNull()).groupBy("id").agg(pick(key).alias("_k"))
 
 
-def merge_best(store: TableStore, table: str, batch: DataFrame, pick) -> None:
-    """Merge the batch's best record per id into ``table`` (idempotent).
-
-    On a Parquet store the merged result is published as a new version; on
-    a Delta store (``TableStore(fmt="delta")`` with the Delta connector) a
-    MERGE touches only the batch's ids.
-    """
-    best = _best_per_id(page_records(batch), pick)
-    if store.fmt == "delta" and store.exists(table):
-        _delta_merge(store, table, best, "s._k > t._k" if pick is F.max else "s._k < t._k")
-        return
-    if store.exists(table):
-        best = best.unionByName(store.read(table)).groupBy("id").agg(pick("_k").alias("_k"))
-    store.write(table, best)
-
-
-def _delta_merge(store: TableStore, table: str, best: DataFrame, better: str) -> None:
-    try:
-        from delta.tables import DeltaTable
-    except ImportError as err:
-        raise RuntimeError("a Delta store needs the delta-spark package and connector") from err
-    target = DeltaTable.forPath(store.spark, store.current_path(table))
-    (
-        target.alias("t")
-        .merge(best.alias("s"), "t.id = s.id")
-        .whenMatchedUpdate(condition=better, set={"_k": "s._k"})
-        .whenNotMatchedInsertAll()
-        .execute()
-    )
-
-
 def run_to_completion(query_builder, checkpoint: str) -> None:
     """Start a stream that processes everything available, then stops."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -119,25 +87,30 @@ def run_to_completion(query_builder, checkpoint: str) -> None:
         raise query.exception()
 
 
-def latest_transactions(spark: SparkSession, store: TableStore, pages: DataFrame, checkpoint: str,
-                        table: str = "stream_latest") -> DataFrame:
-    """Upsert the newest version of every transaction id; return the table."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_best(store, table, batch, F.max)
+def _best_so_far(spark: SparkSession, pages: DataFrame, folder: str, pick) -> DataFrame:
+    """Run the stream, then pick each id's best record among those of all batches.
 
-    run_to_completion(pages.writeStream.foreachBatch(upsert), checkpoint)
-    return store.read(table).select("id", *[F.col("_k").getField(c).alias(c) for c in LATEST_COLUMNS[1:]])
+    A batch appends its own best records to ``folder``/records and rewrites
+    nothing, so its cost follows the new pages.  One that is replayed after a
+    failure appends the same records again, which changes no pick.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _best_per_id(page_records(batch), pick).write.mode("append").parquet(f"{folder}/records")
+
+    run_to_completion(pages.writeStream.foreachBatch(append), f"{folder}/progress")
+    return spark.read.parquet(f"{folder}/records").groupBy("id").agg(pick("_k").alias("_k"))
 
 
-def first_seen(spark: SparkSession, store: TableStore, pages: DataFrame, checkpoint: str,
-               table: str = "stream_first_seen") -> DataFrame:
-    """One row per transaction id from its earliest fetched record."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_best(store, table, batch, F.min)
+def latest_transactions(spark: SparkSession, pages: DataFrame, folder: str) -> DataFrame:
+    """The newest version of every transaction id; ``folder`` keeps records and progress."""
+    best = _best_so_far(spark, pages, folder, F.max)
+    return best.select("id", *[F.col("_k").getField(c).alias(c) for c in LATEST_COLUMNS[1:]])
 
-    run_to_completion(pages.writeStream.foreachBatch(upsert), checkpoint)
+
+def first_seen(spark: SparkSession, pages: DataFrame, folder: str) -> DataFrame:
+    """One row per transaction id from its earliest fetched record; ``folder`` as above."""
     k = F.col("_k")
-    return store.read(table).select(
+    return _best_so_far(spark, pages, folder, F.min).select(
         "id",
         k.getField("account_id").alias("account_id"),
         k.getField("requested_at").alias("first_seen"),

@@ -19,24 +19,26 @@ def split_pages(spark, small, scratch):
     return pages, folder, runs
 
 
-def test_latest_and_first_seen_survive_a_restart(spark, small, scratch):
+def test_streams_go_on_where_they_stopped(spark, small, scratch):
     pages, folder, runs = split_pages(spark, small, scratch)
-    store = TableStore(spark, os.path.join(scratch, "wh"))
-    ckpt = os.path.join(scratch, "ckpt")
-    first_half = os.path.join(folder, "batch=0")
-    streams.latest_transactions(spark, store, streams.page_stream(spark, first_half, pages.schema), ckpt + "/a")
-    # restart on all files with a fresh reader over the same table
-    latest = streams.latest_transactions(spark, store, streams.page_stream(spark, folder + "/*", pages.schema),
-                                         ckpt + "/b")
+    arrived = os.path.join(scratch, "arrived")
+    ok = pages.where(F.col("run_started_at") == runs[0])
+    ok.coalesce(1).write.parquet(arrived)
+    streams.latest_transactions(spark, streams.page_stream(spark, arrived, pages.schema), scratch + "/latest")
+    read_first = spark.read.parquet(scratch + "/latest/records").count()
+    pages.where(F.col("run_started_at") != runs[0]).write.mode("append").parquet(arrived)
+    latest = streams.latest_transactions(spark, streams.page_stream(spark, arrived, pages.schema), scratch + "/latest")
     expected = (
         streams.page_records(pages).where(F.col("id").isNotNull())
         .groupBy("id").agg(F.max(F.struct("requested_at", "request_id", "position", "status")).alias("k"))
         .select("id", "k.status", "k.requested_at")
     )
-    got = latest.select("id", "status", "requested_at")
-    assert sorted(got.collect()) == sorted(expected.collect())
+    assert sorted(latest.select("id", "status", "requested_at").collect()) == sorted(expected.collect())
+    # the second call read the new pages only
+    kept = spark.read.parquet(scratch + "/latest/records")
+    assert kept.where(F.col("_k.run_started_at") == runs[0]).count() == read_first
 
-    seen = streams.first_seen(spark, store, streams.page_stream(spark, folder + "/*", pages.schema), ckpt + "/c")
+    seen = streams.first_seen(spark, streams.page_stream(spark, arrived, pages.schema), scratch + "/first")
     assert seen.count() == expected.count()
     assert seen.groupBy("id").count().where("count > 1").count() == 0
 
