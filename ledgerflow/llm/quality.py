@@ -21,7 +21,7 @@ from ledgerflow.llm.text_arrays import row_sums, slices, utf8
 
 ORDER, CLASSES = 4, 40
 # Share of trusted documents of a language whose perplexity is below the threshold, and the room left above it.
-QUANTILE, ROOM = 0.99, 1.05
+QUANTILE, ROOM = 0.99, 1.1
 
 # Class of each byte: letters, digits, white space, punctuation, and eight for the bytes of other characters.
 CLASS_OF = np.full(256, 30, np.int64)

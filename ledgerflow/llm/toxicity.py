@@ -25,10 +25,12 @@ STEM_BYTES = 6
 # Labelled rows that the model is fitted on, at most.
 SAMPLE_ROWS = 20_000
 # Features that get a weight, at most, and the labelled texts that must have them.
-KEPT_FEATURES, LEAST_TEXTS = 4096, 5
+KEPT_FEATURES, LEAST_TEXTS = 1024, 5
+# Log-ratio of a feature's shares among toxic and other texts, times the root of its texts, from which it isn't chance.
+LEAST_EXCESS = 6.0
 # Grades of toxic texts; 0 is a text that isn't toxic.
 GRADES = 3
-STEPS, STEP_SIZE, DECAY = 400, 0.05, 1e-3
+STEPS, STEP_SIZE, DECAY = 400, 0.05, 3e-4
 
 
 class SeverityModel(NamedTuple):
@@ -87,7 +89,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     excess = np.log(share[1] / share[0]) * np.sqrt(among[0] + among[1])
     excess[among[0] + among[1] < LEAST_TEXTS] = 0
     kept = np.sort(np.argsort(-np.abs(excess), kind="stable")[:KEPT_FEATURES])
-    kept = kept[excess[kept] != 0]
+    kept = kept[np.abs(excess[kept]) >= LEAST_EXCESS]
 
     used = np.isin(code, kept)
     row, column = row[used], np.searchsorted(kept, code[used])
