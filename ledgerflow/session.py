@@ -21,21 +21,16 @@ RECOMMENDED_CONF = {
 
 # Target bytes per task for scans and shuffles.
 PARTITION_BYTES = 256 * 1024 * 1024
-# Upper bound on shuffle partitions: beyond this the map x reduce block count
-# costs more than larger partitions do.
-MAX_SHUFFLE_PARTITIONS = 20_000
 
 
 def sized_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
     """Settings that keep partitions near ``partition_bytes`` for an input size.
 
     Scans split files into ``partition_bytes`` pieces.  Shuffles start with
-    one partition per ``partition_bytes`` of input, at most
-    ``MAX_SHUFFLE_PARTITIONS`` -- jobs shuffle far less than they read, after
-    projection and map-side combine -- and adaptive execution coalesces small
-    stages and splits skewed partitions at run time.
+    one partition per ``partition_bytes`` of input; adaptive execution
+    coalesces small stages and splits skewed partitions at run time.
     """
-    partitions = min(MAX_SHUFFLE_PARTITIONS, max(200, -(-int(input_bytes) // int(partition_bytes))))
+    partitions = max(200, -(-int(input_bytes) // int(partition_bytes)))
     return {
         **RECOMMENDED_CONF,
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from ledgerflow.__main__ import job_names, main
-from ledgerflow.session import MAX_SHUFFLE_PARTITIONS, sized_conf
+from ledgerflow.session import PARTITION_BYTES, sized_conf
 
 
 def test_job_list_covers_the_jobs(capsys):
@@ -23,11 +23,11 @@ def test_job_writes_its_result(spark, small, scratch):
     assert back.columns == ["category", "count"] and back.count() > 0
 
 
-def test_sized_conf_scales_and_caps():
+def test_sized_conf_follows_the_input():
     small_conf = sized_conf(10**9)
     assert small_conf["spark.sql.shuffle.partitions"] == "200"
     big = sized_conf(100 * 10**12)
-    assert int(big["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    assert int(big["spark.sql.shuffle.partitions"]) == -(-100 * 10**12 // PARTITION_BYTES)
     assert big["spark.sql.adaptive.enabled"] == "true"
 
 
