@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.config import checkpoint_dir
 from ledgerflow.llm.text_arrays import SpanHash, WORD_BYTE, find_words, slices, utf8
 
 FEATURE_BITS = 20
@@ -34,8 +35,9 @@ STEPS, STEP_SIZE, DECAY = 400, 0.05, 3e-4
 
 
 class SeverityModel(NamedTuple):
-    """Weight of each hashed feature, and the ordered thresholds between grades."""
+    """Hashed features that have a weight, their weights, and the ordered thresholds between grades."""
 
+    codes: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
@@ -73,33 +75,38 @@ def fit_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     """
     chosen = (labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample_rows))
+    checkpoint_dir(docs.sparkSession)
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-              .mapInArrow(_feature_lists, "toxic int, features array<int>").toArrow())
-    toxic = sample.column("toxic").to_numpy() > 0
-    lists = sample.column("features").combine_chunks()
-    size = np.diff(np.concatenate([[0], np.cumsum(np.array([len(x) for x in lists], np.int64))]))
-    row = np.repeat(np.arange(len(toxic)), size)
-    code = np.asarray(lists.flatten()) if len(lists) else np.zeros(0, np.int64)
-
-    weights = np.zeros(1 << FEATURE_BITS, np.float32)
-    if toxic.all() or not toxic.any():
-        return SeverityModel(weights, np.full(GRADES, 20.0))
-    among = [np.bincount(code[toxic[row] == kind], minlength=1 << FEATURE_BITS) for kind in (False, True)]
-    share = [(found + 0.5) / ((toxic == kind).sum() + 1) for found, kind in zip(among, (False, True), strict=True)]
-    excess = np.log(share[1] / share[0]) * np.sqrt(among[0] + among[1])
-    excess[among[0] + among[1] < LEAST_TEXTS] = 0
-    kept = np.sort(np.argsort(-np.abs(excess), kind="stable")[:KEPT_FEATURES])
-    kept = kept[np.abs(excess[kept]) >= LEAST_EXCESS]
-
-    used = np.isin(code, kept)
-    row, column = row[used], np.searchsorted(kept, code[used])
-    typical = np.bincount(row, np.log(share[1] / share[0])[kept][column] > 1, minlength=len(toxic))
-    rank = np.argsort(np.argsort(typical[toxic], kind="stable"), kind="stable")
+              .mapInArrow(_feature_lists, "toxic int, features array<int>")
+              .select((F.col("toxic") > 0).cast("int").alias("toxic"), "features").checkpoint())
+    texts, toxic_texts = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if toxic_texts in (0, texts):
+        return SeverityModel(np.zeros(0, np.int64), np.zeros(0, np.float32), np.full(GRADES, 20.0))
+
+    typical = _typical_features(sample, texts, toxic_texts).toArrow().sort_by("code")
+    kept, ratio = typical.column("code").to_numpy(), typical.column("ratio").to_numpy()
+    known = F.array_intersect("features", F.lit(kept.tolist()).cast("array<int>"))
+    lists = sample.select("toxic", known.alias("features")).toArrow().combine_chunks()
+    toxic = lists.column("toxic").to_numpy() > 0
+    found = lists.column("features").combine_chunks()
+    row = np.repeat(np.arange(len(toxic)), found.value_lengths().to_numpy())
+    column = np.searchsorted(kept, found.flatten().to_numpy())
+    strength = np.bincount(row, ratio[column] > 1, minlength=len(toxic))
+    rank = np.argsort(np.argsort(strength[toxic], kind="stable"), kind="stable")
     grade = np.zeros(len(toxic), np.int64)
     grade[toxic] = 1 + rank * GRADES // toxic.sum()
-    found, thresholds = _fit(row, column, grade, len(kept))
-    weights[kept] = found
-    return SeverityModel(weights, thresholds)
+    weights, thresholds = _fit(row, column, grade, len(kept))
+    return SeverityModel(kept.astype(np.int64), weights.astype(np.float32), thresholds)
+
+
+def _typical_features(sample: DataFrame, texts: int, toxic_texts: int) -> DataFrame:
+    """``code`` and log-``ratio`` of the features that toxic and other texts don't share by chance."""
+    found = sample.select("toxic", F.explode("features").alias("code")).groupBy("code").agg(
+        F.count("*").alias("all"), F.sum("toxic").alias("toxic")).where(F.col("all") >= LEAST_TEXTS)
+    ratio = F.log(((F.col("toxic") + 0.5) / (toxic_texts + 1)) / ((F.col("all") - F.col("toxic") + 0.5) / (texts - toxic_texts + 1)))
+    excess = F.abs(F.col("ratio")) * F.sqrt("all")
+    return (found.select("code", "all", ratio.alias("ratio")).where(excess >= LEAST_EXCESS)
+            .orderBy(excess.desc(), "code").limit(KEPT_FEATURES).select("code", "ratio"))
 
 
 def _fit(row: np.ndarray, column: np.ndarray, grade: np.ndarray, features: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,12 +140,14 @@ def _fit(row: np.ndarray, column: np.ndarray, grade: np.ndarray, features: int)
 
 def _score(model: SeverityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = np.zeros(1 << FEATURE_BITS, np.float32)
+        weights[model.codes] = model.weights
         for batch in batches:
             for part in slices(batch, "text"):
                 row, code = _features(part.column("text"))
-                known = model.weights[code] != 0
+                known = weights[code] != 0
                 row, code = _distinct(row[known], code[known])
-                total = np.bincount(row, model.weights[code], minlength=part.num_rows)
+                total = np.bincount(row, weights[code], minlength=part.num_rows)
                 above = 1 / (1 + np.exp(np.clip(model.thresholds - total[:, None], -50, 50)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(above.sum(axis=1)), pa.array(above[:, 0])],
