@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import fresh_dir, warehouse_for
 from ledgerflow.operators import accounts as account_ops
-from ledgerflow.operators import approx, classify, cleanse, history, quality, reports, search
+from ledgerflow.operators import approx, classify, cleanse, curate, history, quality, reports, search
 from ledgerflow.plans import landing, layers
 from ledgerflow.plans import refresh as refresh_plan
 from ledgerflow.plans import sql as sql_plan
@@ -365,6 +365,28 @@ def refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_plan.refresh(spark, warehouse(spark, tables_dir), keys, responses, pages)
 
 
+def query_published_tables(spark: SparkSession, tables_dir: str, text: str = sql_plan.SPENDING_BY_CATEGORY_EXAMPLE,
+                           run: str | None = None) -> DataFrame:
+    """Refresh, then answer a user's SQL in a new session from the published tables alone."""
+    store = warehouse(spark, tables_dir)
+    refresh_plan.refresh(spark, store, *_feed(spark, tables_dir), run=run)
+    session = spark.newSession()
+    refresh_plan.open_published(session, TableStore(session, store.base))
+    return sql_plan.adhoc_sql(session, text)
+
+
+def curate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the curated table (its counts are logged) and return it as written."""
+    store = warehouse(spark, tables_dir)
+    layers.write_curated(store, transactions(spark, tables_dir), accounts(spark, tables_dir))
+    return store.read("curated_transactions")
+
+
+def complete_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants of transactions that came without one, from others with the same description."""
+    return curate.complete_merchants(transactions(spark, tables_dir))
+
+
 def upsert_fetched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every run's fetched transactions into the merged table."""
     keys, responses, pages = _feed(spark, tables_dir)

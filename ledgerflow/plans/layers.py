@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.cleanse import cleanse_accounts, cleanse_transactions, quarantine_reasons
+from ledgerflow.operators.curate import curate_transactions
 from ledgerflow.sources.tables import TableStore, WriteResult
 
 log = logging.getLogger(__name__)
@@ -49,3 +50,11 @@ def write_quarantine(spark: SparkSession, store: TableStore, raw_transactions: D
     counts = {r: int(obs.get[r]) for r in QUARANTINE_REASONS}
     log.info("quarantine rows per reason: %s", counts)
     return counts
+
+
+def write_curated(store: TableStore, transactions: DataFrame, accounts: DataFrame) -> tuple[int, int]:
+    """Write the curated table; return its row count and the number of rows left out for lack of an id."""
+    result = store.write("curated_transactions", curate_transactions(transactions, accounts))
+    without_id = transactions.where("id is null").count()
+    log.info("curated_transactions: %s rows; left out without id: %s", result.rows, without_id)
+    return result.rows, without_id

@@ -89,6 +89,7 @@ def _refresh(spark: SparkSession, store: TableStore, keys: DataFrame, responses:
     clean_tx = cleanse("cleansed_transactions", raw_tx.written, "raw_transactions", _cleanse_sorted)
     if store.exists("cleansed_transactions") and store.exists("cleansed_accounts"):
         register_views(spark, store.read("cleansed_transactions"), store.read("cleansed_accounts"))
+        publish(spark, store)
     items, accounts = failed_counts(run_feed)
     rows = [
         ("raw_accounts", raw_acc.written, raw_acc.rows),
@@ -100,6 +101,24 @@ def _refresh(spark: SparkSession, store: TableStore, keys: DataFrame, responses:
     return literal_rows(spark, [(*r, items, accounts) for r in rows], REPORT_SCHEMA)
 
 
+def publish(spark: SparkSession, store: TableStore) -> None:
+    """Record which versions of the cleansed tables belong together, as one commit."""
+    names = ("cleansed_transactions", "cleansed_accounts")
+    store.write("published", literal_rows(spark, [(n, store.current_path(n)) for n in names],
+                                          "table_name string, path string"))
+
+
+def open_published(spark: SparkSession, store: TableStore) -> None:
+    """Open the views over the tables of the last finished refresh, in any session.
+
+    Both tables come from one commit, so a refresh that is under way shows
+    neither of its tables.
+    """
+    paths = {r["table_name"]: r["path"] for r in store.read("published").collect()}
+    register_views(spark, *(spark.read.format(store.fmt).load(paths[n])
+                            for n in ("cleansed_transactions", "cleansed_accounts")))
+
+
 # Fields read from each fetched record for the merged table.
 RECORD_FIELDS_SCHEMA = (
     "id string, date string, description string, category string, type string, "
