@@ -31,7 +31,7 @@ from ledgerflow.llm.text_arrays import slices
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _NORMAL, _BYTE, _BPE = 1, 6, 2
-# Words remembered by a worker, and the longest of them.
+# Words and pairs of pieces remembered by a worker, and the longest of the words.
 REMEMBERED, LONGEST_WORD = 300_000, 24
 _NEVER = float("inf")
 # From this many spaces on, pieces depend on the whole run: models have pieces for runs of spaces
@@ -117,6 +117,8 @@ class PieceTransducer:
 
     def _cost(self, left: str, right: str) -> float:
         """Weight of following one piece by another."""
+        if len(self.costs) >= REMEMBERED:
+            self.costs.clear()
         cost = self.costs[left, right] = 0.0 if self._lasts(left, right) else _NEVER
         return cost
 
