@@ -1,45 +1,46 @@
 """Text quality as perplexity under a language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of characters.  Its
-n-gram counts are summed in shards over all trusted text, and joined with the
-counts of their contexts, order by order.  Characters are put into 40 classes,
-so the model has at most 40^4 numbers however much text it is counted on, and
-every task can hold it.  A document is kept if its perplexity is not above what
-nearly all trusted documents of its language have.
+The model is an interpolated modified Kneser-Ney model of bytes.  Its n-grams
+are a table of the corpus, which grows with the text it is counted on and is
+never held by one task.
+
+1. Documents are dealt into chunks by their ids.  A chunk gives each of its
+   distinct n-grams once, with how often it stands in trusted documents.
+2. Counts are summed over all chunks and joined with those of their contexts
+   and of the shorter n-grams, order by order.  This gives the chance of every
+   n-gram in the corpus, also of those that no trusted document has.
+3. The chances go back to the chunks that asked for them and are averaged over
+   each document.
+
+A document is kept if its perplexity is not above what nearly all trusted
+documents of its language have.  A model knows the documents it has read too
+well for that, so a second one leaves out a fifth of them and judges these.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.config import checkpoint_dir, fresh_dir
 from ledgerflow.llm.text_arrays import row_sums, slices, utf8
 
-ORDER, CLASSES = 4, 40
+ORDER = 5
+# Text in a chunk: the more, the fewer n-grams are asked for twice; a task holds one chunk.
+CHUNK_BYTES = 32 << 20
 # Share of trusted documents of a language whose perplexity is below the threshold, and the room left above it.
 QUANTILE, ROOM = 0.99, 1.1
 
-# Class of each byte: letters, digits, white space, punctuation, and eight for the bytes of other characters.
-CLASS_OF = np.full(256, 30, np.int64)
-CLASS_OF[ord("a"):ord("z") + 1] = CLASS_OF[ord("A"):ord("Z") + 1] = np.arange(26)
-CLASS_OF[ord("0"):ord("9") + 1] = 26
-CLASS_OF[[ord(c) for c in " \t"]] = 27
-CLASS_OF[[ord(c) for c in "\r\n"]] = 28
-CLASS_OF[[ord(c) for c in ".,;:!?'\"()-"]] = 29
-CLASS_OF[128:] = 32 + np.arange(128) % 8
-
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Code of every ``ORDER`` bytes on end within a row, and each row's first code."""
+    """Every ``ORDER`` bytes on end within a row as one number, and each row's first."""
     data, offsets = utf8(texts)
-    classes = CLASS_OF[data]
     code = np.zeros(max(0, len(data) - ORDER + 1), np.int64)
     for k in range(ORDER):
-        code = code * CLASSES + classes[k:k + len(code)]
+        code = code << 8 | data[k:k + len(code)]
     size = np.diff(offsets)
     whole = np.ones(len(data), bool)
     for k in range(1, ORDER):
@@ -47,82 +48,130 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return code[whole[:len(code)]], np.concatenate([[0], np.cumsum(np.maximum(size - ORDER + 1, 0))])
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found = np.zeros(CLASSES**ORDER, np.int64)
-    for batch in batches:
-        for part in slices(batch, "text"):
-            code, often = np.unique(_grams(part.column("text"))[0], return_counts=True)
-            found[code] += often
-    code = np.flatnonzero(found)
-    yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(found[code])], ["gram", "found"])
+def _sum_counts(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    code, *counts = (np.concatenate(column) for column in zip(*parts, strict=True))
+    code, place = np.unique(code, return_inverse=True)
+    return code, *(np.bincount(place, found, len(code)).astype(np.int64) for found in counts)
 
 
-def fit_trusted(trusted: DataFrame) -> np.ndarray:
-    """Log-probability of the last character of each n-gram, given the others, from all rows of ``trusted`` (``text``)."""
-    counts = trusted.select("text").mapInArrow(_count, "gram long, found long").groupBy("gram").agg(
-        F.sum("found").alias("found")).persist()
-    chance = np.full(1, 1 / CLASSES)
+def _count(docs: pa.Table, trusted: pa.Table) -> pa.Table:
+    """Distinct n-grams of a chunk, and how often each stands in its trusted documents, all and those not left out."""
+    total, parts, waiting = (np.zeros(0, np.int64),) * 3, [], 0
+    ids = [rows.column("doc_id").combine_chunks() for rows in (trusted, trusted.filter(pc.invert(trusted.column("left_out"))))]
+    for batch in docs.to_batches():
+        for part in slices(batch, "text"):
+            code, first = _grams(part.column("text"))
+            good = [pc.is_in(part.column("doc_id"), some, skip_nulls=True).to_numpy(zero_copy_only=False) for some in ids]
+            code, place = np.unique(code, return_inverse=True)
+            parts.append((code, *(np.bincount(place, np.repeat(rows, np.diff(first)), len(code)) for rows in good)))
+            waiting += len(code)
+            if waiting > max(len(total[0]), 1 << 20):
+                total, parts, waiting = _sum_counts([total, *parts]), [], 0
+    code, found, read = _sum_counts([total, *parts])
+    chunk = docs.column("chunk")[0].as_py() if len(docs) else 0
+    return pa.table({"chunk": np.full(len(code), chunk, np.int64), "gram": code, "found": found, "read": read})
+
+
+def gram_chances(counts: DataFrame) -> DataFrame:
+    """``gram`` and ``chance``: that of its last byte, given the others.
+
+    ``counts`` has each n-gram once as ``gram``, and as ``found`` how often it
+    stands in trusted text, which may be 0.
+    """
     levels = [counts]
     for order in range(ORDER - 1, 0, -1):
-        # Shorter n-grams count how many characters they follow, not how often they occur.
-        levels.append(levels[-1].groupBy((F.col("gram") % CLASSES**order).alias("gram")).agg(F.count("*").alias("found")))
-    for level in reversed(levels):
-        chance = _interpolate(level, chance)
-    counts.unpersist()
-    return np.log(chance).astype(np.float32)
-
-
-def _interpolate(counts: DataFrame, shorter: np.ndarray) -> np.ndarray:
-    """Chances for n-grams of one order, from their counts and the chances for the order below."""
-    often = counts.agg(*(F.count(F.when(F.col("found") == k, 1)) for k in (1, 2, 3, 4))).first()
+        # Shorter n-grams count how many bytes they follow, not how often they occur.
+        levels.append(levels[-1].groupBy(_ending(order).alias("gram")).agg(F.count_if(F.col("found") > 0).alias("found")).checkpoint())
+    chances = None
+    for order, level in enumerate(reversed(levels), 1):
+        context = Window.partitionBy(F.shiftright("gram", 8))
+        shares = level.withColumn("taken", _taken(level)).select(
+            "gram", "found", "taken", F.sum("found").over(context).alias("total"), F.sum("taken").over(context).alias("left"))
+        seen = F.col("total") > 0
+        own = F.when(seen, (F.col("found") - F.col("taken")) / F.col("total")).otherwise(0.0)
+        left = F.when(seen, F.col("left") / F.col("total")).otherwise(1.0)
+        if chances is None:
+            chances = shares.select("gram", (own + left / 256).alias("chance"))
+        else:
+            shorter = chances.select(F.col("gram").alias("ending"), F.col("chance").alias("shorter"))
+            chances = shares.withColumn("ending", _ending(order - 1)).join(shorter, "ending").select(
+                "gram", (own + left * F.col("shorter")).alias("chance"))
+    return chances
+
+
+def _ending(order: int) -> Column:
+    return F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1))
+
+
+def _taken(counts: DataFrame) -> Column:
+    """What is taken off each count and left to n-grams not found."""
+    often = counts.agg(*(F.count_if(F.col("found") == k) for k in (1, 2, 3, 4))).first()
     one, two, three, four = (max(n, 1) for n in often)
     rest = one / (one + 2 * two)
     discounts = [min(max(k - (k + 1) * rest * b / a, 0.1), k - 0.1) for k, a, b in ((1, one, two), (2, two, three), (3, three, four))]
-    taken = F.when(F.col("found") == 1, discounts[0]).when(F.col("found") == 2, discounts[1]).otherwise(discounts[2])
-    counts = counts.select("gram", F.floor(F.col("gram") / CLASSES).alias("context"), "found", taken.alias("taken"))
-    contexts = counts.groupBy("context").agg(F.sum("found").alias("total"), F.sum("taken").alias("left"))
-    joined = counts.join(contexts, "context").select(
-        "gram", "context", ((F.col("found") - F.col("taken")) / F.col("total")).alias("own"),
-        (F.col("left") / F.col("total")).alias("left")).toArrow()
-    size = len(shorter) * CLASSES if len(shorter) > 1 else CLASSES
-    left = np.ones(size // CLASSES)
-    left[joined.column("context").to_numpy()] = joined.column("left").to_numpy()
-    chance = np.repeat(left, CLASSES) * np.resize(shorter, size)
-    chance[joined.column("gram").to_numpy()] += joined.column("own").to_numpy()
-    return chance
-
-
-def _score(model: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                code, first = _grams(part.column("text"))
-                size = np.diff(first)
-                mean = row_sums(model[code].astype(np.float64), first) / np.maximum(size, 1)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("lang"), pa.array(np.exp(-mean), mask=size == 0)],
-                    ["doc_id", "lang", "perplexity"])
-
-    return score
+    found = F.col("found")
+    return F.when(found == 0, 0.0).when(found == 1, discounts[0]).when(found == 2, discounts[1]).otherwise(discounts[2])
+
+
+def _score(docs: pa.Table, chances: pa.Table) -> pa.Table:
+    order = np.argsort(chances.column("gram").to_numpy())
+    gram, *models = (chances.column(name).to_numpy()[order] for name in ("gram", "log_chance", "log_chance_read"))
+    scored = []
+    for batch in docs.to_batches():
+        for part in slices(batch, "text"):
+            code, first = _grams(part.column("text"))
+            size = np.diff(first)
+            code, place = np.unique(code, return_inverse=True)
+            at = np.searchsorted(gram, code)
+            means = [row_sums(chance[at].astype(np.float64)[place], first) / np.maximum(size, 1) for chance in models]
+            scored.append(pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("lang"), *(pa.array(np.exp(-mean), mask=size == 0) for mean in means)],
+                ["doc_id", "lang", "perplexity", "unread"]))
+    schema = pa.schema([docs.schema.field("doc_id"), docs.schema.field("lang"), ("perplexity", pa.float64()), ("unread", pa.float64())])
+    return pa.Table.from_batches(scored).cast(schema) if scored else schema.empty_table()
+
+
+def perplexities(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang`` and ``perplexity`` of each row, under a model of all documents in ``trusted_ids``.
+
+    ``unread`` is the perplexity under a model of those without ``left_out``.
+    """
+    spark = docs.sparkSession
+    checkpoint_dir(spark)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunks = max(size // CHUNK_BYTES + 1, 4 * spark.sparkContext.defaultParallelism)
+    # Rows without id are dealt by their text.
+    chunk = lambda *key: F.pmod(F.xxhash64(F.coalesce(*key)), F.lit(chunks)).alias("chunk")
+    dealt = docs.select(
+        "doc_id", "text", F.col("lang").cast("string"), chunk(F.col("doc_id").cast("string"), F.col("text"))).groupBy("chunk")
+    trusted = trusted_ids.select("doc_id", "left_out", chunk(F.col("doc_id").cast("string"))).groupBy("chunk")
+
+    path = fresh_dir(spark, "text-quality")
+    dealt.cogroup(trusted).applyInArrow(_count, "chunk long, gram long, found long, read long").write.parquet(path)
+    asked = spark.read.parquet(path)
+    counts = asked.groupBy("gram").agg(F.sum("found").alias("found"), F.sum("read").alias("read")).checkpoint()
+    log_chances = lambda found, name: gram_chances(counts.select("gram", F.col(found).alias("found"))).select(
+        "gram", F.log("chance").cast("float").alias(name))
+    answers = asked.select("chunk", "gram").join(
+        log_chances("found", "log_chance").join(log_chances("read", "log_chance_read"), "gram"), "gram").groupBy("chunk")
+    return dealt.cogroup(answers).applyInArrow(_score, f"doc_id {id_type}, lang string, perplexity double, unread double")
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``kept``.
 
     ``trusted_ids`` has the ``doc_id`` of trusted documents; the model reads
-    all of them.  A language without trusted documents has the highest of the
-    other thresholds.  A text of under four bytes, empty or null, can't be
+    all of them.  A language without trusted documents, or with so few that none is left out, has the highest of the
+    other thresholds.  A text of under five bytes, empty or null, can't be
     judged: it has no perplexity and is kept.  Without trusted documents all
     are kept.  Repeated rows get a result each; other columns are ignored; an
     empty table gives no rows.
     """
-    trusted_ids = trusted_ids.select("doc_id").distinct()
-    model = fit_trusted(docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text", F.col("lang").cast("string")).mapInArrow(
-        _score(model), f"doc_id {id_type}, lang string, perplexity double").checkpoint()
-    limits = scored.join(trusted_ids, "doc_id", "left_semi").where("perplexity is not null").groupBy("lang").agg(
-        (F.percentile_approx("perplexity", quantile, 1000) * ROOM).alias("threshold"))
+    trusted_ids = trusted_ids.select("doc_id").distinct().withColumn("left_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    scored = perplexities(docs, trusted_ids).checkpoint()
+    limits = scored.join(trusted_ids.where("left_out"), "doc_id", "left_semi").where("unread is not null").groupBy("lang").agg(
+        (F.percentile_approx("unread", quantile, 1000) * ROOM).alias("threshold"))
     highest = limits.agg(F.max("threshold")).first()[0]
     limits = limits.where("lang is not null")
     return scored.join(limits, "lang", "left").select(

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -74,8 +75,13 @@ def test_languages_of_held_out_documents(spark, small):
 
 def test_quality_model_is_a_distribution_and_finds_noise(spark, table, prose, odd):
     trusted = table([(k, prose(k, 100, "abcde")) for k in range(90)])
-    chance = np.exp(quality.fit_trusted(trusted).astype(float)).reshape(-1, quality.CLASSES).sum(axis=1)
-    assert np.allclose(chance, 1, atol=1e-3)
+    text = " ".join(r.text for r in trusted.collect()).encode()
+    found = Counter(int.from_bytes(text[k:k + quality.ORDER]) for k in range(len(text) - quality.ORDER + 1))
+    contexts = [*{gram >> 8 for gram in found}][:20] + [int.from_bytes(b"zzzz")]
+    counts = {context << 8 | last: 0 for context in contexts for last in range(256)} | found
+    chances = quality.gram_chances(spark.createDataFrame(list(counts.items()), "gram long, found long"))
+    sums = {r.context: r.all for r in chances.groupBy(F.shiftright("gram", 8).alias("context")).agg(F.sum("chance").alias("all")).collect()}
+    assert np.allclose([sums[context] for context in contexts], 1, atol=1e-6)
     docs = trusted.union(table([(100, prose(200, 100, "abcde")), (101, prose(201, 100, "vwxyz0")), (102, None)]))
     kept = {r.doc_id: r.kept for r in quality.judge_quality(docs, trusted.select("doc_id")).collect()}
     assert kept[100] and not kept[101] and kept[102] and sum(kept.values()) >= 90
@@ -83,6 +89,16 @@ def test_quality_model_is_a_distribution_and_finds_noise(spark, table, prose, od
     assert all(r.kept for r in quality.judge_quality(odd, trusted.select("doc_id").limit(0)).collect())
 
 
+def test_poor_documents_are_found(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 2 == 1
+    found = quality.judge_quality(jobs.documents(spark, folder), labels.where("quality = 1").where(~held_out))
+    kept = {r.quality: r.share for r in found.join(labels, "doc_id").where(held_out).groupBy("quality").agg(
+        F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] < 0.12 and kept[1] > 0.95, kept
+
+
 def test_toxicity_of_held_out_documents(spark, table, prose, odd):
     rng = random.Random(4)
     bad = ["badword", "awfulword", "nastyword"]  # stand-ins made up for the test
