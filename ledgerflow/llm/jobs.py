@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
-    exact_dedup, fingerprints, licences, mixing, near_dedup, quality, sharding, tokenise, toxicity,
+    byte_pairs, exact_dedup, fingerprints, licences, mixing, near_dedup, quality, sharding, tokenise, toxicity,
 )
 from ledgerflow.llm import languages as identify
 from ledgerflow.sources.tables import read_table
@@ -22,16 +22,26 @@ SHARDS = 40
 # Wanted share of each language's tokens.
 LANGUAGE_MIX = {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
+def _tokenizer_file(path: str) -> bytes:
+    with open(path, "rb") as file:
+        return file.read()
+
+
 def piece_model(path: str | None = None) -> bytes:
     """A SentencePiece model file; by default the 32k byte-pair model in the folder TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
-        return file.read()
+    return _tokenizer_file(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def byte_pair_ranks(path: str | None = None) -> bytes:
+    """A tiktoken rank file; by default the multilingual one in the folder TOKENIZER_DIR."""
+    return _tokenizer_file(path or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_PAIR_RANKS))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,3 +113,13 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of each document under a model of the documents labelled as good."""
     trusted = read_table(spark, tables_dir, "labels").where("quality = 1")
     return quality.judge_quality(documents(spark, tables_dir), trusted)
+
+
+def byte_pair_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length and digests of each document's byte-pair ids and of the bytes they decode to."""
+    ranks = byte_pair_ranks()
+    tokens = byte_pairs.encode_bytes(documents(spark, tables_dir), ranks)
+    return byte_pairs.decode_bytes(tokens, ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("content", 256).alias("decoded_sha256"))
