@@ -38,8 +38,6 @@ LONG_RUN = 1 << 10
 
 # The characters with the Unicode property White_Space, which \s means in the split pattern.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-
-  　"
 _LONG_RUNS = re.compile(f"[{_SPACE}]{{{LONG_RUN},}}")
 _WORD_END = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 
