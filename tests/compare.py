@@ -4,16 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import glob
 import math
 import os
 
 import duckdb
 
-TABLES = (
-    "key_lists", "account_responses", "transaction_pages", "raw_accounts", "raw_transactions",
-)
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -21,10 +17,8 @@ def data_root() -> str:
 def duckdb_rows(tables_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
+        con.execute(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()
