@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
-    byte_pairs, exact_dedup, fingerprints, licences, mixing, near_dedup, quality, sharding, tokenise, toxicity,
+    byte_pairs, divergence, exact_dedup, fingerprints, licences, mixing, near_dedup, quality, sharding, tokenise, toxicity,
 )
 from ledgerflow.llm import languages as identify
 from ledgerflow.sources.tables import read_table
@@ -123,3 +123,8 @@ def byte_pair_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("content", 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Differences in wording between the sources of each language."""
+    return divergence.source_divergence(documents(spark, tables_dir))
