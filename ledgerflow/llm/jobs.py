@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
-    byte_pairs, divergence, exact_dedup, fingerprints, licences, mixing, near_dedup, quality, sharding, tokenise, toxicity,
+    byte_pairs, divergence, exact_dedup, fingerprints, lexical_search, licences, mixing, near_dedup, quality, sharding,
+    tokenise, toxicity,
 )
 from ledgerflow.llm import languages as identify
 from ledgerflow.sources.tables import read_table
@@ -128,3 +129,8 @@ def byte_pair_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Differences in wording between the sources of each language."""
     return divergence.source_divergence(documents(spark, tables_dir))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that come closest in wording to each item of a benchmark."""
+    return lexical_search.search(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
