@@ -5,11 +5,15 @@ terms that enough of its documents hold.  A group gives every kept term a
 smoothed share of its words, in billionths, and two groups differ in a term by
 ``(p - q)² / (p + q)`` of their shares.
 
-Groups are compared in pairs.  A pair task gets the sorted (term id, count)
-arrays of both, seeks each id of the shorter array in the longer one, and
-prices the terms that both have, those that one has, and those that neither
-has.  The last all cost the same, so an array holds only what its group uses.
-Vocabularies are cut into slices of bounded size; a task compares one slice.
+Groups are compared in pairs, by their sorted (term id, count) arrays.  Each id
+of the shorter array is sought in the longer one, which prices the terms that
+both groups have, those that one has, and those that neither has.  The last all
+cost the same, so an array holds only what its group uses.
+
+To send an array to few places, groups are dealt into blocks and a task gets two
+blocks, for all pairs between them.  Vocabularies are cut into slices, and a
+task compares one slice, so its size is bounded however many terms and sources
+there are.
 """
 
 from __future__ import annotations
@@ -31,8 +35,9 @@ MIN_DOCS = 10
 TOP_TERMS = 10
 # Added to every count.
 SMOOTHING = 2
-# Terms of one language in a slice, about.
-SLICE_TERMS = 1 << 20
+# Terms of one language in a slice, about, and groups in a block.
+SLICE_TERMS = 1 << 17
+BLOCK_GROUPS = 16
 # Different terms that a counting task holds before it passes them on.
 HELD_TERMS = 1 << 18
 # Bytes of a text whose words are listed at once.
@@ -104,28 +109,35 @@ def _difference(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // (p + q)
 
 
+class _Group:
+    """One group's part of a slice: term ids in order, their shares, and the share of a term it doesn't use."""
+
+    def __init__(self, source: str, size: int, ids: np.ndarray, uses: np.ndarray) -> None:
+        self.source, self.ids = source, ids
+        self.shares, self.unused = _shares(uses + SMOOTHING, size), _shares(SMOOTHING, size)
+
+    def price(self, other: _Group) -> int:
+        """What the terms that either group uses add to the price of as many unused ones."""
+        short, long = sorted((self, other), key=lambda group: len(group.ids))
+        place = np.searchsorted(long.ids, short.ids)
+        both = np.append(long.ids, -1)[place] == short.ids
+        alone = np.ones(len(long.ids), bool)
+        alone[place[both]] = False
+        price = (_difference(short.shares[both], long.shares[place[both]]).sum()
+                 + _difference(short.shares[~both], long.unused).sum() + _difference(long.shares[alone], short.unused).sum())
+        return int(price - (len(short.ids) + alone.sum()) * _difference(short.unused, long.unused))
+
+
 def _price(left: pa.Table, right: pa.Table) -> pa.Table:
-    """What the terms of a slice that either group uses add to the price of unused ones."""
-    pair = (left if left.num_rows else right).slice(0, 1)
-    ids, shares, unused = [], [], []
-    for side, name in ((left, "size"), (right, "other_size")):
-        size = pair.column(name)[0].as_py()
-        counts = side.column("counts").combine_chunks().flatten() if side.num_rows else None
-        ids.append(counts.field("id").to_numpy() if counts else np.zeros(0, np.int64))
-        shares.append(_shares((counts.field("uses").to_numpy() if counts else ids[-1]) + SMOOTHING, size))
-        unused.append(_shares(SMOOTHING, size))
-    if len(ids[0]) > len(ids[1]):
-        ids, shares, unused = ids[::-1], shares[::-1], unused[::-1]
-    place = np.searchsorted(ids[1], ids[0])
-    both = np.append(ids[1], -1)[place] == ids[0]
-    alone = np.ones(len(ids[1]), bool)
-    alone[place[both]] = False
-    price = (_difference(shares[0][both], shares[1][place[both]]).sum() + _difference(shares[0][~both], unused[1]).sum()
-             + _difference(shares[1][alone], unused[0]).sum())
-    used = len(ids[0]) + alone.sum()
+    blocks = [
+        [_Group(source.as_py(), size.as_py(), counts.values.field("id").to_numpy(), counts.values.field("uses").to_numpy())
+         for source, size, counts in zip(*(block.column(name) for name in ("source", "size", "counts")), strict=True)]
+        for block in (left, right)]
+    pairs = [(a, b) for a in blocks[0] for b in blocks[1] if a.source < b.source]
     return pa.table({
-        **{name: pair.column(name) for name in ("lang", "source", "other")},
-        "value": pa.array([int(price - used * _difference(*unused))], pa.int64())})
+        "lang": pa.array([left.column("lang")[0].as_py()] * len(pairs), pa.string()),
+        "source": pa.array([a.source for a, _ in pairs], pa.string()), "other": pa.array([b.source for _, b in pairs], pa.string()),
+        "value": pa.array([a.price(b) for a, b in pairs], pa.int64())})
 
 
 def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TOP_TERMS) -> DataFrame:
@@ -141,44 +153,56 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")))
+    # Counts move once, to where all counts of a term are.
     counted = (
-        texts.mapInArrow(_count, "lang string, source string, term string, uses long, docs long")
-        .groupBy("lang", "source", "term").agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs")).checkpoint())
-    kept = (
-        counted.groupBy("lang", "term").agg(F.sum("uses").alias("lang_uses"), F.sum("docs").alias("docs"))
-        .where(F.col("docs") >= min_docs).drop("docs")
-        .withColumn("id", F.monotonically_increasing_id()).checkpoint())
-    slices = kept.count() // SLICE_TERMS + 1
-    languages = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_uses").alias("lang_size"))
-    used = counted.drop("docs").join(kept, ["lang", "term"])
-    # A size is what the smoothed counts of all kept terms sum to.
-    groups = (
-        texts.select("lang", "source").distinct()
-        .join(used.groupBy("lang", "source").agg(F.sum("uses").alias("size")), ["lang", "source"], "left")
-        .join(languages, "lang", "left").na.fill(0)
-        .select("lang", "source", "terms", *(
-            F.greatest(F.col(size) + SMOOTHING * F.col("terms"), F.lit(1)).alias(size) for size in ("size", "lang_size")))
-        .checkpoint())
-
-    ranked = _pair_differences(used, groups, slices).union(_own_terms(used, groups))
+        texts.mapInArrow(_count, "lang string, source string, term string, uses long, docs long").repartition("lang", "term")
+        .groupBy("lang", "term", "source").agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs")))
+    used = (
+        counted.groupBy("lang", "term")
+        .agg(F.sum("docs").alias("docs"), F.sum("uses").alias("lang_uses"), F.collect_list(F.struct("source", "uses")).alias("uses"))
+        .where(F.col("docs") >= min_docs).withColumn("id", F.monotonically_increasing_id())
+        .select("lang", "term", "id", "lang_uses", F.posexplode("uses").alias("place", "use"))
+        .select("lang", "use.source", "term", "id", "use.uses", "lang_uses", "place").checkpoint())
+    groups = _groups(texts, used).checkpoint()
+    ranked = _pair_differences(used, groups).union(_own_terms(used, groups))
     best = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     return ranked.withColumn("rank", F.row_number().over(best)).where((F.col("part") == "pair") | (F.col("rank") <= top_terms))
 
 
-def _pair_differences(used: DataFrame, groups: DataFrame, slices: int) -> DataFrame:
-    others = groups.select("lang", F.col("source").alias("other"), F.col("size").alias("other_size"))
-    pairs = groups.drop("lang_size").join(others, "lang").where("source < other")
-    arrays = (
+def _groups(texts: DataFrame, used: DataFrame) -> DataFrame:
+    """Every group with its block, its language's number of kept terms, and what the smoothed counts of both sum to."""
+    sizes = used.groupBy("lang", "source").agg(F.sum("uses").alias("size"), F.count_if(F.col("place") == 0).alias("terms"))
+    languages = sizes.groupBy("lang").agg(F.sum("size").alias("lang_size"), F.sum("terms").alias("terms"))
+    smoothed = (F.greatest(F.col(size) + SMOOTHING * F.col("terms"), F.lit(1)).alias(size) for size in ("size", "lang_size"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
+    return (
+        texts.select("lang", "source").distinct()
+        .join(sizes.drop("terms"), ["lang", "source"], "left").join(languages, "lang", "left").na.fill(0)
+        .select("lang", "source", "terms", *smoothed, F.floor(place / BLOCK_GROUPS).cast("int").alias("block")))
+
+
+def _pair_differences(used: DataFrame, groups: DataFrame) -> DataFrame:
+    slices = (groups.agg(F.max("terms")).first()[0] or 0) // SLICE_TERMS + 1
+    last = groups.groupBy("lang").agg(F.max("block").alias("last"))
+    counts = (
         used.groupBy("lang", "source", F.pmod("id", F.lit(slices)).alias("slice"))
         .agg(F.sort_array(F.collect_list(F.struct("id", "uses"))).alias("counts")))
-    task = ["lang", "source", "other", "slice"]
-    first = pairs.join(arrays, ["lang", "source"])
-    second = pairs.join(arrays.withColumnRenamed("source", "other"), ["lang", "other"])
-    second = second.select(first.columns).toDF(*first.columns)  # columns of its own, to be grouped beside the first
+    # Also groups that use none of a slice's terms are compared in it.
+    arrays = (
+        groups.join(last, "lang").withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1))))
+        .join(counts, ["lang", "source", "slice"], "left")
+        .withColumn("counts", F.coalesce("counts", F.array().cast(counts.schema["counts"].dataType))))
+    # Each pair of blocks is a task; a block also meets itself.
+    columns, task = ["lang", "source", "size", "slice", "counts"], ["lang", "slice", "low", "high"]
+    first = arrays.select(*columns, F.col("block").alias("low"), F.explode(F.sequence("block", "last")).alias("high"))
+    second = arrays.select(*columns, F.explode(F.sequence(F.lit(0), "block")).alias("low"), F.col("block").alias("high"))
+    second = second.toDF(*second.columns)  # columns of its own, to be grouped beside the first
     priced = (
         first.groupBy(*task).cogroup(second.groupBy(*task))
         .applyInArrow(_price, "lang string, source string, other string, value long")
         .groupBy("lang", "source", "other").agg(F.sum("value").alias("value")))
+    others = groups.select("lang", F.col("source").alias("other"), F.col("size").alias("other_size"))
+    pairs = groups.join(others, "lang").where("source < other")
     nothing = lambda size: _share_of(F.lit(SMOOTHING), F.col(size))
     unused = F.col("terms") * _difference_of(nothing("size"), nothing("other_size"))
     total = pairs.join(priced, ["lang", "source", "other"], "left").withColumn("value", F.coalesce("value", F.lit(0)) + unused)

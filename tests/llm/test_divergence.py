@@ -52,6 +52,7 @@ def test_small_slices_of_a_vocabulary(spark, monkeypatch):
     rows += [(None, "en", "empty"), ("", "xx", None), ("one two", "xx", "s0"), ("a a", "yy", "alone")]
     docs = spark.createDataFrame([(*row, 1, "clash") for row in rows], "text string, lang string, source string, id long, term string")
     monkeypatch.setattr(divergence, "SLICE_TERMS", 3)
+    monkeypatch.setattr(divergence, "BLOCK_GROUPS", 2)
     found = divergence.source_divergence(docs, min_docs=4).collect()
     assert {(r.lang, r.source, r.part, r.item): r.value for r in found} == _plain(rows, 4)
     for group in {(r.lang, r.source, r.part) for r in found}:
