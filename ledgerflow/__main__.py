@@ -23,7 +23,7 @@ from ledgerflow import jobs
 from ledgerflow.operators.search import TransactionFilter
 from ledgerflow.sinks import export
 
-NOT_JOBS = {"transactions", "accounts", "warehouse", "register_cleansed_views"}
+NOT_JOBS = {"fetch_feed_run", "transactions", "accounts", "warehouse", "register_cleansed_views"}
 
 
 def job_names() -> list[str]:

@@ -10,6 +10,7 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,12 @@ from ledgerflow.plans import landing, layers
 from ledgerflow.plans import refresh as refresh_plan
 from ledgerflow.plans import sql as sql_plan
 from ledgerflow.sinks import export
-from ledgerflow.sources import feed
+from ledgerflow.sources import feed, fetch
 from ledgerflow.sources.tables import TableStore, literal_rows, read_table, register_views, table_path
 from ledgerflow.streaming import pages as streams
 
+log = logging.getLogger(__name__)
+
 # Parameter values the jobs use when run by name.
 SEARCH_FILTER = search.TransactionFilter("2024-01-05", "2024-01-20", "food", "debit")
 
@@ -284,6 +287,20 @@ def source_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.source_keys(read_table(spark, tables_dir, "key_lists"))
 
 
+def fetch_feed_run(spark: SparkSession, tables_dir: str, transport: fetch.Transport, feed_dir: str | None = None,
+                   run: str | None = None) -> DataFrame:
+    """Fetch one run through ``transport`` and add it to the feed tables; one row per request made.
+
+    ``feed_dir`` keeps the feed tables of all runs.  By default they lie beside
+    the other tables written for ``tables_dir``.
+    """
+    fetched = fetch.fetch_run(
+        read_table(spark, tables_dir, "key_lists"), transport, feed_dir or f"{warehouse_for(spark, tables_dir)}/feed", run)
+    failed = {row["kind"]: row["count"] for row in fetched.failed.groupBy("kind").count().collect()}
+    log.info("run %s fetched: %s items and %s accounts failed", fetched.run, failed.get("item", 0), failed.get("account", 0))
+    return fetch.requests_made(fetched)
+
+
 def land_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account objects returned for each run's items; failed items give none."""
     keys, responses, _ = _feed(spark, tables_dir)

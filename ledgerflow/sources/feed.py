@@ -110,6 +110,12 @@ def land_chosen_accounts(chosen: DataFrame) -> DataFrame:
     )
 
 
+def declared_total(page: str) -> Column:
+    """The total that a parsed page declares; NULL for texts such as "NaN", which also parse as doubles."""
+    total = F.col(page).getField("total")
+    return F.when(F.abs(total) < float("inf"), total)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One parse of each page body: object check, declared total, record ids."""
     return pages.select(
@@ -131,7 +137,7 @@ def page_metadata(pages: DataFrame, parsed: DataFrame | None = None) -> DataFram
             "request_id",
             "status",
             "is_object",
-            F.col("_p.total").alias("total"),
+            declared_total("_p").alias("total"),
             F.coalesce(F.size("_p.results"), F.lit(0)).alias("n"),
         ).alias("_m"),
     )
@@ -187,7 +193,7 @@ def walk_pages(pages: DataFrame, meta: DataFrame | None = None, block: int = PAG
     """
     meta = page_metadata(pages) if meta is None else meta
     flagged = running_page_counts(meta, block)
-    good = (F.col("status") == 200) & F.col("is_object")
+    good = F.coalesce((F.col("status") == 200) & F.col("is_object"), F.lit(False))  # no status: no response came
     total = F.col("total")
     stop = good & (total.isNull() | (F.col("_cum") >= total))
     short = good & (F.col("n") == 0) & total.isNotNull() & (F.col("_cum") < total)
@@ -270,7 +276,7 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pages"),
         F.count(F.when(F.col("status") != 200, 1)).alias("failed_pages"),
         F.coalesce(F.sum(F.when(ok, F.greatest(F.size("_p.results"), F.lit(0)))), F.lit(0)).alias("rows_fetched"),
-        F.max(F.when(ok & F.col("_p.total").isNotNull(), F.struct("page", F.col("_p.total").alias("t"))))
+        F.max(F.when(ok & declared_total("_p").isNotNull(), F.struct("page", declared_total("_p").alias("t"))))
         .getField("t").cast("bigint").alias("declared_total"),
     )
     outcome = (
