@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerflow.config import fresh_dir, warehouse_for
 from ledgerflow.operators import accounts as account_ops
 from ledgerflow.operators import approx, classify, cleanse, curate, history, quality, reports, search
-from ledgerflow.plans import landing, layers
+from ledgerflow.plans import landing, layers, versions
 from ledgerflow.plans import refresh as refresh_plan
 from ledgerflow.plans import sql as sql_plan
 from ledgerflow.sinks import export
@@ -412,6 +412,17 @@ def upsert_fetched_transactions(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add every run to the history of transaction versions and return it."""
+    keys, responses, pages = _feed(spark, tables_dir)
+    path = f"{warehouse_for(spark, tables_dir)}/transaction_history"
+    for run in sorted(row[0] for row in keys.select("run_started_at").distinct().collect()):
+        of_run = F.col("run_started_at") == run
+        fetched = refresh_plan.fetched_versions(keys.where(of_run), responses.where(of_run), pages.where(of_run))
+        versions.add_run(fetched, path, run)
+    return versions.transaction_history(spark, path)
+
+
 # -- exports -------------------------------------------------------------------
 
 LISTING_JSON_SCHEMA = (

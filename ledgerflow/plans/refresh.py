@@ -194,8 +194,8 @@ def upsert_fetched_transactions(spark: SparkSession, store: TableStore, keys: Da
     return store.read("merged_transactions")
 
 
-def _merged_reference_sql() -> str:
-    return f"""
+# Reference SQL (DuckDB, after the cleansed common table expressions): all runs' fetched transactions.
+FETCHED_TRANSACTIONS_CTE_SQL = f"""
 , {feed.PAGE_WALK_CTE_SQL.strip()},
 kept AS (
   SELECT t.request_id FROM t JOIN verdict v USING (run_started_at, account_id)
@@ -222,8 +222,8 @@ listed AS (
   FROM recs r
   WHERE r.request_id IN (SELECT request_id FROM kept)
     AND (r.run_started_at, r.account_id) IN (SELECT (run_started_at, account_id) FROM listed)
-), newest AS (
-  SELECT id, account_id,
+), fetched AS (
+  SELECT run_started_at, page, position, id, account_id,
          CASE WHEN regexp_matches(date_text, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
               THEN TRY_CAST(substr(date_text, 1, 10) AS DATE)
               WHEN regexp_matches(date_text, '^[0-9]{{4}}-[0-9]{{2}}$') THEN TRY_CAST(date_text || '-01' AS DATE)
@@ -231,7 +231,13 @@ listed AS (
          CASE WHEN regexp_matches(amount_text, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
               THEN CAST(amount_text AS DOUBLE) END AS amount,
          description, category, type, status, currency_code, operation_type, run_started_at AS _ingested_at
-  FROM src WHERE id IS NOT NULL
+  FROM src
+)"""
+
+# The merged table for all runs over the cleansed raw transactions.
+UPSERT_FETCHED_TRANSACTIONS_SQL = FETCHED_TRANSACTIONS_CTE_SQL + """
+, newest AS (
+  SELECT * EXCLUDE (run_started_at, page, position) FROM fetched WHERE id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY run_started_at DESC, page DESC, position DESC) = 1
 )
 SELECT * FROM newest
@@ -246,11 +252,6 @@ FROM transactions WHERE id IS NULL
 """
 
 
-# Reference SQL (DuckDB, after the cleansed common table expressions): the
-# merged table for all runs over the cleansed raw transactions.
-UPSERT_FETCHED_TRANSACTIONS_SQL = _merged_reference_sql()
-
-
 def _refresh_reference_sql() -> str:
     return f"""
 WITH {feed.PAGE_WALK_CTE_SQL.strip()},

@@ -13,7 +13,7 @@ from compare import diff
 
 from ledgerflow import jobs
 from ledgerflow.operators import accounts, approx, cleanse, history, quality, reports, search
-from ledgerflow.plans import landing, refresh
+from ledgerflow.plans import landing, refresh, versions
 from ledgerflow.plans import sql as sql_plan
 from ledgerflow.sinks import export
 from ledgerflow.sources import feed
@@ -77,6 +77,7 @@ CASES = {
     "stream_latest_transactions": (jobs.stream_latest_transactions, streams.STREAM_LATEST_TRANSACTIONS_SQL),
     "stream_first_seen": (jobs.stream_first_seen, streams.STREAM_FIRST_SEEN_SQL),
     "upsert_fetched_transactions": (jobs.upsert_fetched_transactions, on(refresh.UPSERT_FETCHED_TRANSACTIONS_SQL)),
+    "transaction_history": (jobs.transaction_history, on(versions.TRANSACTION_HISTORY_SQL)),
     "land_accounts": (jobs.land_accounts, feed.LAND_ACCOUNTS_SQL),
     "dump_table_csv": (jobs.dump_table_csv, export.DUMP_TABLE_CSV_SQL),
     "refresh": (jobs.refresh, refresh.REFRESH_SQL),
