@@ -11,7 +11,6 @@ return what they wrote, read back.
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +23,9 @@ from ledgerflow.plans import refresh as refresh_plan
 from ledgerflow.plans import sql as sql_plan
 from ledgerflow.sinks import export
 from ledgerflow.sources import feed, fetch
-from ledgerflow.sources.tables import TableStore, literal_rows, read_table, register_views, table_path
+from ledgerflow.sources.tables import TableStore, literal_rows, read_table, register_views
 from ledgerflow.streaming import pages as streams
+from ledgerflow.streaming import walks
 
 log = logging.getLogger(__name__)
 
@@ -523,34 +523,29 @@ def export_query_csv(spark: SparkSession, tables_dir: str,
 
 # -- streams -------------------------------------------------------------------
 
-def _page_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    schema = read_table(spark, tables_dir, "transaction_pages").schema
-    path = table_path(tables_dir, "transaction_pages")
-    if os.path.isfile(path):
-        # a single-file table: stream its folder, restricted to that file
-        return streams.page_stream(spark, os.path.dirname(path), schema, file_filter=os.path.basename(path))
-    return streams.page_stream(spark, path, schema)
-
-
-def _stream_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """One folder for each source and stream, so a later call goes on where the last one stopped."""
-    return f"{warehouse_for(spark, tables_dir)}/streams/{name}"
+def _page_stream(spark: SparkSession, tables_dir: str, name: str) -> tuple[DataFrame, str]:
+    """The page requests as a stream, and the folder where job ``name`` goes on from where it last stopped."""
+    stream = streams.table_stream(spark, tables_dir, "transaction_pages")
+    return stream.rows, f"{warehouse_for(spark, tables_dir)}/streams/{name}{stream.version and '-'}{stream.version}"
 
 
 def stream_latest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the pages and keep the newest version of every transaction."""
-    return streams.latest_transactions(
-        spark, _page_stream(spark, tables_dir), _stream_folder(spark, tables_dir, "latest"))
+    return streams.latest_transactions(spark, *_page_stream(spark, tables_dir, "latest"))
 
 
 def stream_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the pages into per-(run, category) record counts and totals."""
-    return streams.category_totals(
-        spark, warehouse(spark, tables_dir), _page_stream(spark, tables_dir),
-        _stream_folder(spark, tables_dir, "totals"))
+    return streams.category_totals(spark, warehouse(spark, tables_dir), *_page_stream(spark, tables_dir, "totals"))
 
 
 def stream_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the pages and keep when each transaction id was first fetched."""
-    return streams.first_seen(
-        spark, _page_stream(spark, tables_dir), _stream_folder(spark, tables_dir, "first"))
+    return streams.first_seen(spark, *_page_stream(spark, tables_dir, "first"))
+
+
+def stream_account_walks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow each account's page walk as its requests arrive; how and when each one ended."""
+    pages, folder = _page_stream(walks.stateful_session(spark), tables_dir, "walks")
+    walks.follow_walks(pages, folder)
+    return walks.account_walks(read_table(spark, tables_dir, "transaction_pages"), walks.ended_walks(spark, folder))

@@ -18,30 +18,50 @@ and those still update their id.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.functions.columns import MONEY_DECIMAL, parse_date
 from ledgerflow.sources.feed import RECORD_PAGE_SCHEMA, record_amount
-from ledgerflow.sources.tables import TableStore
+from ledgerflow.sources.tables import TableStore, table_path
 
 RECORD_SCHEMA = "id string, date string, category string, type string, status string"
 LATEST_COLUMNS = ["id", "account_id", "date", "amount", "category", "type", "status", "run_started_at",
                   "requested_at"]
 
 
-def page_stream(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int = 1000,
-                file_filter: str | None = None) -> DataFrame:
-    """Stream the Parquet page files landing in ``folder``.
+class TableStream(NamedTuple):
+    """A feed table as a stream.
 
-    ``file_filter`` (a glob on file names) restricts the stream to matching
-    files when the folder holds other tables too.
+    ``version`` names the content of a table that is one file, and is empty for
+    a folder of files.  Such a table is replaced as a whole when it grows, so
+    each version is a stream of its own: results and progress belong in a folder
+    named for it.
     """
+
+    rows: DataFrame
+    version: str
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1000) -> TableStream:
+    """Stream the rows of a feed table, and of the files that are added to it."""
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
-    return reader.parquet(folder)
+    # Spark lists the files, as only Spark may be able to read the path.
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime").limit(2).collect()
+    if len(files) == 1 and files[0].path.endswith(f"/{name}.parquet"):
+        version = f"{files[0].length}-{files[0].modificationTime:%Y%m%dT%H%M%S%f}"
+        return TableStream(reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir), version)
+    return TableStream(reader.parquet(path), "")
+
+
+def page_stream(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Stream the Parquet page files landing in ``folder``."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
 def page_records(pages: DataFrame) -> DataFrame:
