@@ -25,7 +25,7 @@ from ledgerflow.sinks import export
 from ledgerflow.sources import feed, fetch
 from ledgerflow.sources.tables import TableStore, literal_rows, read_table, register_views
 from ledgerflow.streaming import pages as streams
-from ledgerflow.streaming import walks
+from ledgerflow.streaming import outages, walks
 
 log = logging.getLogger(__name__)
 
@@ -549,3 +549,12 @@ def stream_account_walks(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages, folder = _page_stream(walks.stateful_session(spark), tables_dir, "walks")
     walks.follow_walks(pages, folder)
     return walks.account_walks(read_table(spark, tables_dir, "transaction_pages"), walks.ended_walks(spark, folder))
+
+
+def stream_feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch the requests of both endpoints for spells of failures."""
+    sources = [streams.table_stream(spark, tables_dir, name) for name in ("account_responses", "transaction_pages")]
+    folder = "-".join([f"{warehouse_for(spark, tables_dir)}/streams/outages", *(source.version for source in sources if source.version)])
+    spells = outages.follow_outages(outages.requests(*(source.rows for source in sources)), warehouse(spark, tables_dir), folder)
+    _, responses, pages = _feed(spark, tables_dir)
+    return outages.describe_outages(spells, outages.requests(responses, pages))

@@ -17,6 +17,7 @@ from ledgerflow.plans import landing, refresh, versions
 from ledgerflow.plans import sql as sql_plan
 from ledgerflow.sinks import export
 from ledgerflow.sources import feed
+from ledgerflow.streaming import outages
 from ledgerflow.streaming import pages as streams
 
 on = cleanse.over_cleansed
@@ -76,6 +77,7 @@ CASES = {
     "stream_category_totals": (jobs.stream_category_totals, streams.STREAM_CATEGORY_TOTALS_SQL),
     "stream_latest_transactions": (jobs.stream_latest_transactions, streams.STREAM_LATEST_TRANSACTIONS_SQL),
     "stream_first_seen": (jobs.stream_first_seen, streams.STREAM_FIRST_SEEN_SQL),
+    "stream_feed_outages": (jobs.stream_feed_outages, outages.STREAM_FEED_OUTAGES_SQL),
     "upsert_fetched_transactions": (jobs.upsert_fetched_transactions, on(refresh.UPSERT_FETCHED_TRANSACTIONS_SQL)),
     "transaction_history": (jobs.transaction_history, on(versions.TRANSACTION_HISTORY_SQL)),
     "land_accounts": (jobs.land_accounts, feed.LAND_ACCOUNTS_SQL),
