@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import fresh_dir, warehouse_for
 from ledgerflow.operators import accounts as account_ops
-from ledgerflow.operators import approx, classify, cleanse, curate, history, quality, reports, search
+from ledgerflow.operators import approx, classify, cleanse, curate, history, quality, reports, search, transfers
 from ledgerflow.plans import landing, layers, versions
 from ledgerflow.plans import refresh as refresh_plan
 from ledgerflow.plans import sql as sql_plan
@@ -399,6 +399,26 @@ def curate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("curated_transactions")
 
 
+def _curated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return curate.curate_transactions(transactions(spark, tables_dir), accounts(spark, tables_dir))
+
+
+def match_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two sides of each transfer between the household's own accounts."""
+    return transfers.match_transfers(_curated(spark, tables_dir))
+
+
+def household_cashflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly income, spending and savings without transfers between own accounts."""
+    curated = _curated(spark, tables_dir)
+    return transfers.household_cashflow(curated, transfers.match_transfers(curated))
+
+
+def money_trails(spark: SparkSession, tables_dir: str, start: str | None = None) -> DataFrame:
+    """The own accounts that money from account ``start`` can have reached."""
+    return transfers.money_trails(match_transfers(spark, tables_dir), start)
+
+
 def complete_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merchants of transactions that came without one, from others with the same description."""
     return curate.complete_merchants(transactions(spark, tables_dir))
