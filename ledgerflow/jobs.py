@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import fresh_dir, warehouse_for
 from ledgerflow.operators import accounts as account_ops
-from ledgerflow.operators import approx, classify, cleanse, curate, history, quality, reports, search, transfers
-from ledgerflow.plans import landing, layers, versions
+from ledgerflow.operators import approx, classify, cleanse, curate, history, merchants, quality, reports, search, transfers
+from ledgerflow.plans import balances, landing, layers, versions
 from ledgerflow.plans import refresh as refresh_plan
 from ledgerflow.plans import sql as sql_plan
 from ledgerflow.sinks import export
-from ledgerflow.sources import feed, fetch
+from ledgerflow.sources import feed, fetch, retries
 from ledgerflow.sources.tables import TableStore, literal_rows, read_table, register_views
 from ledgerflow.streaming import pages as streams
 from ledgerflow.streaming import outages, walks
@@ -274,6 +274,16 @@ def categorize_uncategorized(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify.categorize_uncategorized(transactions(spark, tables_dir)).predictions
 
 
+def misspelt_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchant names that are probably misspellings of a more common one."""
+    return merchants.misspelt_merchants(transactions(spark, tables_dir))
+
+
+def recurring_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments that return weekly or monthly, and when each is next due."""
+    return merchants.recurring_payments(transactions(spark, tables_dir))
+
+
 def _feed(spark: SparkSession, tables_dir: str):
     return (
         read_table(spark, tables_dir, "key_lists"),
@@ -323,6 +333,19 @@ def failed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.failed_keys(feed.source_keys(keys), responses, pages)
 
 
+def feed_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each page request was tried, and whether its retries kept to the feed's limits."""
+    return retries.retry_report(read_table(spark, tables_dir, "request_attempts"), read_table(spark, tables_dir, "transaction_pages"))
+
+
+def account_balance_check(spark: SparkSession, tables_dir: str, run: str | None = None) -> DataFrame:
+    """Bank balances of a run against their closing balances, and against the last refresh plus what is new."""
+    keys, responses, pages = _feed(spark, tables_dir)
+    of_run = F.col("run_started_at") == (run or landing.latest_run(keys))
+    return balances.balance_check(*(table.where(of_run) for table in (keys, responses, pages)),
+                                  accounts(spark, tables_dir), read_table(spark, tables_dir, "raw_transactions"))
+
+
 def response_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed requests per endpoint, status and error code."""
     _, responses, pages = _feed(spark, tables_dir)
@@ -530,6 +553,14 @@ def adhoc_sql(spark: SparkSession, tables_dir: str, text: str = sql_plan.SPENDIN
     return sql_plan.adhoc_sql(spark, text)
 
 
+def query_with_own_functions(spark: SparkSession, tables_dir: str, text: str = sql_plan.SAVINGS_BY_MONTH_EXAMPLE,
+                             functions: tuple[sql_plan.SqlFunction, ...] = (sql_plan.SAVED_SHARE,)) -> DataFrame:
+    """A user's SQL with functions of their own, which are gone after the query; by default monthly savings."""
+    session = spark.newSession()
+    register_cleansed_views(session, tables_dir)
+    return sql_plan.query_with_functions(session, text, list(functions))
+
+
 def export_query_csv(spark: SparkSession, tables_dir: str,
                      text: str = sql_plan.TRANSACTIONS_WITH_ACCOUNT_NAME_EXAMPLE) -> DataFrame:
     """A user's ad-hoc query exported as CSV, read back as text."""

@@ -26,12 +26,6 @@ from ledgerflow.sources.tables import TableStore, WriteResult
 
 log = logging.getLogger(__name__)
 
-# Column layout of the raw accounts table; fields not listed follow in
-# inferred (name) order.
-RAW_ACCOUNT_COLUMNS = [
-    "bankData", "balance", "creditData", "currencyCode", "id", "itemId", "marketingName",
-    "name", "number", "owner", "subtype", "taxNumber", "type",
-]
 INGESTED_AT = "_ingested_at"
 
 
@@ -127,9 +121,8 @@ def raw_accounts_frame(spark: SparkSession, run_feed: RunFeed) -> DataFrame | No
     df = read_landed(spark, path, "balance")
     if df is None:
         return None
-    names = df.schema["r"].dataType.fieldNames()
-    ordered = [c for c in RAW_ACCOUNT_COLUMNS if c in names] + [c for c in names if c not in RAW_ACCOUNT_COLUMNS]
-    return df.select(*[F.col("r").getField(c).alias(c) for c in ordered], F.lit(run_feed.run).alias(INGESTED_AT))
+    names = sorted(df.schema["r"].dataType.fieldNames())
+    return df.select(*[F.col("r").getField(c).alias(c) for c in names], F.lit(run_feed.run).alias(INGESTED_AT))
 
 
 def raw_transactions_frame(spark: SparkSession, run_feed: RunFeed) -> DataFrame | None:
@@ -231,9 +224,9 @@ listed AS (
 # Reference SQL (DuckDB): the raw tables landed from the latest run, with the
 # fields these feeds carry.
 LAND_RAW_ACCOUNTS_SQL = _latest_run_records_sql("accounts") + """
-SELECT json_transform(json_extract(rec, '$.bankData'), '{"closingBalance": "DOUBLE", "transferNumber": "VARCHAR"}')
+SELECT json_extract_string(rec, '$.balance') AS balance,
+       json_transform(json_extract(rec, '$.bankData'), '{"closingBalance": "DOUBLE", "transferNumber": "VARCHAR"}')
          AS bankData,
-       json_extract_string(rec, '$.balance') AS balance,
        json_transform(json_extract(rec, '$.creditData'),
          '{"availableCreditLimit": "DOUBLE", "balanceCloseDate": "VARCHAR", "balanceDueDate": "VARCHAR",
            "brand": "VARCHAR", "creditLimit": "DOUBLE", "level": "VARCHAR", "minimumPayment": "DOUBLE"}')

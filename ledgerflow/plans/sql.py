@@ -12,6 +12,7 @@ is no row cap; the caller decides how many rows to fetch or writes them out.
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,38 @@ def define_sql_function(spark: SparkSession, ddl: str) -> None:
         raise QueryError(str(err)) from err
 
 
+class SqlFunction(NamedTuple):
+    """A function that a user defines: its name, its arguments with types, and a SQL expression."""
+
+    name: str
+    arguments: str
+    expression: str
+
+
+def query_with_functions(spark: SparkSession, sql: str, functions: list[SqlFunction]) -> DataFrame:
+    """Run a user's query that may call ``functions``; each of these may call those before it.
+
+    ``spark`` should be a session of its own, as the functions last as long as
+    the session does.
+    """
+    for function in functions:
+        define_sql_function(
+            spark, f"CREATE OR REPLACE TEMPORARY FUNCTION {function.name}({function.arguments}) RETURN {function.expression}")
+    return adhoc_sql(spark, sql)
+
+
+SAVED_SHARE = SqlFunction("saved_share", "inflow DOUBLE, outflow DOUBLE", "(inflow + outflow) / nullif(inflow, 0)")
+
+SAVINGS_BY_MONTH_EXAMPLE = """
+SELECT month, inflow, outflow, saved_share(inflow, outflow) AS saved
+FROM (
+  SELECT CAST(trunc(date, 'month') AS DATE) AS month,
+         CAST(coalesce(sum(CAST(amount AS DECIMAL(38,12))) FILTER (WHERE amount >= 0), 0) AS DOUBLE) AS inflow,
+         CAST(coalesce(sum(CAST(amount AS DECIMAL(38,12))) FILTER (WHERE amount < 0), 0) AS DOUBLE) AS outflow
+  FROM {transactions} WHERE date IS NOT NULL GROUP BY 1
+)
+"""
+
 # A reusable band of absolute amounts, as a SQL function users can call.
 AMOUNT_BAND_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION amount_band(a DOUBLE) RETURNS STRING
@@ -92,3 +125,14 @@ SELECT strftime(t.date, '%Y-%m-%d') AS date, t.description,
        t.category, a.name AS account_name
 FROM transactions t JOIN accounts a ON t.account_id = a.id
 """
+
+# Reference SQL (DuckDB, after the cleansed common table expressions): the savings of SAVINGS_BY_MONTH_EXAMPLE.
+QUERY_WITH_OWN_FUNCTIONS_SQL = """
+, months AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month,
+         CAST(coalesce(sum(CAST(amount AS DECIMAL(38,12))) FILTER (WHERE amount >= 0), 0) AS DOUBLE) AS inflow,
+         CAST(coalesce(sum(CAST(amount AS DECIMAL(38,12))) FILTER (WHERE amount < 0), 0) AS DOUBLE) AS outflow
+  FROM transactions WHERE date IS NOT NULL GROUP BY 1
+)
+SELECT *, CASE WHEN inflow <> 0 THEN (inflow + outflow) / inflow END AS saved FROM months
+"""

@@ -12,7 +12,7 @@ import pytest
 from compare import diff
 
 from ledgerflow import jobs
-from ledgerflow.operators import accounts, approx, cleanse, history, quality, reports, search
+from ledgerflow.operators import accounts, approx, cleanse, history, merchants, quality, reports, search
 from ledgerflow.plans import landing, refresh, versions
 from ledgerflow.plans import sql as sql_plan
 from ledgerflow.sinks import export
@@ -52,6 +52,7 @@ CASES = {
     "days_between_transactions": (jobs.days_between_transactions, on(history.DAYS_BETWEEN_TRANSACTIONS_SQL)),
     "newest_per_account": (jobs.newest_per_account, on(history.NEWEST_PER_ACCOUNT_SQL)),
     "approx_top_merchants": (jobs.approx_top_merchants, on(approx.APPROX_TOP_MERCHANTS_SQL)),
+    "query_with_own_functions": (jobs.query_with_own_functions, on(sql_plan.QUERY_WITH_OWN_FUNCTIONS_SQL)),
     "export_query_csv": (jobs.export_query_csv, on(sql_plan.EXPORT_QUERY_CSV_SQL)),
     "largest_debits_per_account": (jobs.largest_debits_per_account, on(history.LARGEST_DEBITS_PER_ACCOUNT_SQL)),
     "above_account_mean": (jobs.above_account_mean, on(history.ABOVE_ACCOUNT_MEAN_SQL)),
@@ -79,6 +80,7 @@ CASES = {
     "stream_first_seen": (jobs.stream_first_seen, streams.STREAM_FIRST_SEEN_SQL),
     "stream_feed_outages": (jobs.stream_feed_outages, outages.STREAM_FEED_OUTAGES_SQL),
     "upsert_fetched_transactions": (jobs.upsert_fetched_transactions, on(refresh.UPSERT_FETCHED_TRANSACTIONS_SQL)),
+    "recurring_payments": (jobs.recurring_payments, on(merchants.RECURRING_PAYMENTS_SQL)),
     "transaction_history": (jobs.transaction_history, on(versions.TRANSACTION_HISTORY_SQL)),
     "land_accounts": (jobs.land_accounts, feed.LAND_ACCOUNTS_SQL),
     "dump_table_csv": (jobs.dump_table_csv, export.DUMP_TABLE_CSV_SQL),
