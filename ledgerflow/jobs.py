@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import fresh_dir, warehouse_for
 from ledgerflow.operators import accounts as account_ops
-from ledgerflow.operators import approx, classify, cleanse, curate, history, merchants, quality, reports, search, transfers
+from ledgerflow.operators import approx, classify, cleanse, curate, forecast, history, merchants, quality, reach, reports, search, transfers
 from ledgerflow.plans import balances, landing, layers, versions
 from ledgerflow.plans import refresh as refresh_plan
 from ledgerflow.plans import sql as sql_plan
@@ -279,6 +279,25 @@ def misspelt_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merchants.misspelt_merchants(transactions(spark, tables_dir))
 
 
+def forecast_account_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's expected spend in the latest month, which is held out, and in the next one."""
+    found = forecast.forecast_spend(transactions(spark, tables_dir))
+    log.info("forecast by the %s of %s months: total error %.2f, repeating the last month %.2f", *found.choice, found.error, found.repeated_error)
+    return found.rows
+
+
+def merchant_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add new days to the stored summaries of merchants, and read each month's and year's number from them."""
+    path = f"{warehouse_for(spark, tables_dir)}/merchant_summaries"
+    reach.add_new_days(transactions(spark, tables_dir), path)
+    return reach.merchants_by_month(reach.stored_summaries(spark, path))
+
+
+def merchants_used_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of merchants that the same accounts use."""
+    return reach.merchants_used_together(transactions(spark, tables_dir))
+
+
 def recurring_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments that return weekly or monthly, and when each is next due."""
     return merchants.recurring_payments(transactions(spark, tables_dir))
