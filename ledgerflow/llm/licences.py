@@ -26,28 +26,57 @@ PHRASES = {
     "reserved": "all rights reserved",
 }
 
-# Notices and full licence texts.
+# What the BSD licences have in common: two conditions and the disclaimer.
+_BSD_CONDITIONS = """redistribution and use in source and binary forms with or without modification are permitted provided that
+    the following conditions are met [[1]] redistributions of source code must retain the above copyright notice
+    this list of conditions and the following disclaimer [[2]] redistributions in binary form must reproduce the
+    above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials
+    provided with the distribution"""
+_BSD_ADVERTISING = """[[3]] all advertising materials mentioning features or use of this software must display the
+    following acknowledgement this product includes software developed by <<holder 1-20>>"""
+_BSD_NAMES = """[[3]] [[4]] neither the name of <<holder 1-12>> nor the names of its contributors may be used to endorse or
+    promote products derived from this software without specific prior written permission"""
+_BSD_DISCLAIMER = """this software is provided by <<holder 1-12>> as is and any express or implied warranties including but not
+    limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall
+    <<holder 1-12>> be liable for any direct indirect incidental special exemplary or consequential damages including but not
+    limited to procurement of substitute goods or services loss of use data or profits or business interruption however caused
+    and on any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in
+    any way out of the use of this software even if advised of the possibility of such damage"""
+
+# Notices that name a licence, and whole licence texts from the first word of the grant to the last of the disclaimer.
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license version 2 0",
     "cc-by-nc": "cc by nc [[<<version 1-2>>]]",
     "cc-by-sa": "cc by sa [[<<version 1-2>>]]",
     "gpl-3.0": "gnu general public license [[as published by the free software foundation either]] version 3",
     "gpl-2.0": "gnu general public license [[as published by the free software foundation either]] version 2",
-    "isc": """permission to use copy modify and [[or]] distribute this software for any purpose with or without fee
-        is hereby granted provided that the above copyright notice and this permission notice appear in all copies""",
-    "mit": """permission is hereby granted free of charge to any person obtaining a copy of this software and
-        associated documentation files the software to deal in the software without restriction including without
-        limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the
-        software and to permit persons to whom the software is furnished to do so subject to the following conditions
-        the above copyright notice and this permission notice [[including the next paragraph]] shall be included in
-        all copies or substantial portions of the software""",
-    "bsd": """redistribution and use in source and binary forms with or without modification are permitted provided
-        that the following conditions are met [[1]] redistributions of source code must retain the above copyright
-        notice this list of conditions and the following disclaimer [[2]] redistributions in binary form must
-        reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation
-        and or other materials provided with the distribution [[[[3]] neither the name of <<holder 1-12>> nor the names
-        of its contributors may be used to endorse or promote products derived from this software without specific
-        prior written permission]]""",
+    "bsd-2-clause": f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
+    "bsd-3-clause": f"{_BSD_CONDITIONS} {_BSD_NAMES} {_BSD_DISCLAIMER}",
+    "bsd-4-clause": f"{_BSD_CONDITIONS} {_BSD_ADVERTISING} {_BSD_NAMES} {_BSD_DISCLAIMER}",
+    "isc": """permission to use copy modify and [[or]] distribute this software for any purpose with or without fee is hereby
+        granted provided that the above copyright notice and this permission notice appear in all copies the software is
+        provided as is and <<holder 1-12>> disclaims all warranties with regard to this software including all implied
+        warranties of merchantability and fitness in no event shall <<holder 1-12>> be liable for any special direct indirect
+        or consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action of
+        contract negligence or other tortious action arising out of or in connection with the use or performance of this
+        software""",
+    "mit": """permission is hereby granted free of charge to any person obtaining a copy of this software and associated
+        documentation files the software to deal in the software without restriction including without limitation the rights
+        to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to
+        whom the software is furnished to do so subject to the following conditions the above copyright notice and this
+        permission notice [[including the next paragraph]] shall be included in all copies or substantial portions of the
+        software the software is provided as is without warranty of any kind express or implied including but not limited to
+        the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall
+        <<holder 1-12>> be liable for any claim damages or other liability whether in an action of contract tort or otherwise
+        arising from out of or in connection with the software or the use or other dealings in the software""",
+    "zlib": """this software is provided as is without any express or implied warranty in no event will <<holder 1-12>> be held
+        liable for any damages arising from the use of this software permission is granted to anyone to use this software for
+        any purpose including commercial applications and to alter it and redistribute it freely subject to the following
+        restrictions [[1]] the origin of this software must not be misrepresented you must not claim that you wrote the
+        original software if you use this software in a product an acknowledgment in the product documentation would be
+        appreciated but is not required [[2]] altered source versions must be plainly marked as such and must not be
+        misrepresented as being the original software [[3]] this notice may not be removed or altered from any source
+        distribution""",
 }
 
 _MARKUP = re.compile(r"\[\[|\]\]|<<\w+ (\d+)-(\d+)>>|[^\s\[\]<>]+")
