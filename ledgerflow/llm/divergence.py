@@ -164,9 +164,10 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
         .select("lang", "term", "id", "lang_uses", F.posexplode("uses").alias("place", "use"))
         .select("lang", "use.source", "term", "id", "use.uses", "lang_uses", "place").checkpoint())
     groups = _groups(texts, used).checkpoint()
-    ranked = _pair_differences(used, groups).union(_own_terms(used, groups))
-    best = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
-    return ranked.withColumn("rank", F.row_number().over(best)).where((F.col("part") == "pair") | (F.col("rank") <= top_terms))
+    best = F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item"))
+    # Terms are ranked by themselves, so that only the best ones of each task move.
+    return _pair_differences(used, groups).withColumn("rank", best).union(
+        _own_terms(used, groups).withColumn("rank", best).where(F.col("rank") <= top_terms))
 
 
 def _groups(texts: DataFrame, used: DataFrame) -> DataFrame:

@@ -38,28 +38,30 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     or ``slot`` are replaced.
     """
     docs = docs.drop("shard", "slot")
+    # Names that no column of docs has.
+    in_bucket, begin = (f"{name}{'_' * max(map(len, docs.columns))}" for name in ("bucket", "begin"))
     total = docs.agg(F.count("*").alias("rows"), F.sum(row_size()).alias("bytes")).first()
     buckets = max(1, -(-(total["bytes"] or 0) // bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)).alias("_bucket")
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)).alias(in_bucket)
+    before = Window.orderBy(in_bucket).rowsBetween(Window.unboundedPreceding, -1)
     begins = docs.groupBy(bucket).count().select(
-        "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_begin"))
+        in_bucket, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(begin))
     schema = T.StructType([*docs.schema.fields, T.StructField("shard", T.IntegerType()), T.StructField("slot", T.LongType())])
     return (
-        docs.select("*", bucket).join(begins, "_bucket")
-        .groupBy("_bucket").applyInArrow(_shuffle(total["rows"], shards, seed), schema)
+        docs.select("*", bucket).join(begins, in_bucket)
+        .groupBy(in_bucket).applyInArrow(_shuffle(total["rows"], shards, seed, in_bucket, begin), schema)
     )
 
 
-def _shuffle(rows: int, shards: int, seed: int) -> Callable[[pa.Table], pa.Table]:
+def _shuffle(rows: int, shards: int, seed: int, in_bucket: str, first: str) -> Callable[[pa.Table], pa.Table]:
     def shuffle(table: pa.Table) -> pa.Table:
-        bucket, begin = table.column("_bucket")[0].as_py(), table.column("_begin")[0].as_py()
+        bucket, begin = table.column(in_bucket)[0].as_py(), table.column(first)[0].as_py()
         order = pc.sort_indices(table, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy().copy()
         np.random.default_rng([seed, bucket]).shuffle(order)
         edges = np.array([shard * rows // shards for shard in range(shards + 1)])
         place = begin + np.arange(table.num_rows)
         shard = np.searchsorted(edges, place, "right") - 1
-        return (table.drop_columns(["_bucket", "_begin"]).take(pa.array(order))
+        return (table.drop_columns([in_bucket, first]).take(pa.array(order))
                 .append_column("shard", pa.array(shard.astype(np.int32)))
                 .append_column("slot", pa.array(place - edges[shard])))
 
