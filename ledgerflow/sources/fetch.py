@@ -86,8 +86,9 @@ def _walk(transport: Transport, endpoint: str, key: str, attempts: int) -> Itera
 def fetch(keys: DataFrame, endpoint: str, transport: Transport, parallelism: int = PARALLELISM, attempts: int = ATTEMPTS) -> DataFrame:
     """``key``, ``page``, ``status``, ``body`` and ``requested_at`` of every request for the distinct ``key`` values.
 
-    A request without response after ``attempts`` tries has null status and
-    body.  Reading the result twice asks twice, so write it first.
+    Each task asks in order of key, so a transport can keep what it has read
+    for the next one.  A request without response after ``attempts`` tries has
+    null status and body.  Reading the result twice asks twice, so write it first.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema, rows, chars = pa.schema(_ROW), [], 0
@@ -101,7 +102,7 @@ def fetch(keys: DataFrame, endpoint: str, transport: Transport, parallelism: int
                         rows, chars = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return keys.select("key").distinct().repartition(parallelism).mapInArrow(
+    return keys.select("key").distinct().repartition(parallelism).sortWithinPartitions("key").mapInArrow(
         run, "key string, page int, status int, body string, requested_at timestamp")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow import jobs
 from ledgerflow.sources import feed, fetch
@@ -74,6 +75,16 @@ def test_a_run_fetched_again_counts_once(spark, key_lists, transport, scratch):
     assert feed.assemble_transaction_pages(read_table(spark, scratch, "transaction_pages")).count() == 1001 + 500 + 3 + 3
 
 
+def test_each_task_asks_in_order_of_key(spark):
+    keys = spark.range(200).selectExpr("cast(id as string) as key")
+    asked = fetch.fetch(keys, fetch.ACCOUNTS, lambda endpoint, key, page: (200, "{}"), parallelism=3)
+    tasks = {}
+    for row in asked.withColumn("task", F.spark_partition_id()).collect():
+        tasks.setdefault(row.task, []).append(row.key)
+    assert len(tasks) == 3 and sum(map(len, tasks.values())) == 200
+    assert all(found == sorted(found) for found in tasks.values())
+
+
 def test_a_run_without_keys(spark, key_lists, transport, scratch):
     nothing = fetch.fetch_run(key_lists.withColumn("item_ids", key_lists.run_started_at.substr(1, 0)), transport, scratch, RUN)
     assert fetch.requests_made(nothing).count() == 0 and nothing.failed.count() == 0
