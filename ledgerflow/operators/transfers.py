@@ -80,11 +80,12 @@ def match_transfers(curated: DataFrame, days: int = DAYS) -> DataFrame:
     taken first, then by debit id and credit id; no transaction is in two.
 
     Sides of one day are matched first, each day and amount by itself.  What is
-    left is matched over the other days.
+    left is matched over the other days.  The sides are written down first, so
+    ``curated`` is worked out only once.
     """
     checkpoint_dir(curated.sparkSession)
     sides = curated.where("account_id is not null and date is not null and amount <> 0 and type in ('DEBIT', 'CREDIT')").select(
-        "id", "account_id", "account_name", "date", F.abs("amount").alias("amount"), "currency", (F.col("type") == "DEBIT").alias("debit"))
+        "id", "account_id", "account_name", "date", F.abs("amount").alias("amount"), "currency", (F.col("type") == "DEBIT").alias("debit")).checkpoint()
     same_day = _with_partner(sides, 0).groupBy("currency", "amount", "date").applyInArrow(_match(range(1)), _PAIR).checkpoint()
     matched = same_day.select(F.explode(F.array("debit_id", "credit_id")).alias("id"))
     left = sides.join(matched, "id", "left_anti")

@@ -54,6 +54,11 @@ def test_repeated_input_rows_change_nothing(spark, small):
         map(tuple, transfers.match_transfers(curated.union(curated).distinct()).collect()))
 
 
+def test_transactions_are_curated_once(spark, small):
+    # What is left for the other days comes from the sides written down before, not from the tables again.
+    assert "parquet" not in jobs.match_transfers(spark, small)._jdf.queryExecution().executedPlan().toString().lower()
+
+
 def test_cashflow_leaves_transfers_out(spark):
     day = lambda k: dt.date(2024, 2, k)
     rows = spark.createDataFrame([
