@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -89,6 +90,18 @@ def test_quality_model_is_a_distribution_and_finds_noise(spark, table, prose, od
     assert all(r.kept for r in quality.judge_quality(odd, trusted.select("doc_id").limit(0)).collect())
 
 
+def test_quality_moves_texts_compressed(table, prose):
+    docs = table([(k, prose(k)) for k in range(200)] + [(200, None), (201, "")])
+    plan = quality.perplexities(docs, docs.select("doc_id", F.lit(False).alias("left_out")))._jdf.queryExecution().sparkPlan().toString()
+    texts = next(line for line in plan.splitlines() if "FlatMapCoGroupsInArrow" in line)
+    assert "packed#" in texts and "text#" not in texts, texts
+    rows = docs.select("doc_id", "text", (F.col("doc_id") % 3).alias("chunk")).toArrow()
+    packed = pa.Table.from_batches(quality._pack(iter(rows.to_batches())))
+    assert packed.column("packed").nbytes < 0.6 * rows.column("text").nbytes
+    found = {r["doc_id"]: r["text"] for part in quality._unpack(packed) for r in part.to_pylist()}
+    assert found == {r["doc_id"]: r["text"] for r in rows.to_pylist()}
+
+
 def test_poor_documents_are_found(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
